@@ -112,7 +112,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def replace_path(spark: SparkSession, df: DataFrame, path: str,
-                 partition_by: Sequence[str] | None = None) -> DataFrame:
+                 partition_by: Sequence[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Overwrite ``path`` with ``df`` even when ``df`` is computed from ``path``.
 
     Overwriting a folder that the plan still reads would delete its input
@@ -120,7 +120,8 @@ def replace_path(spark: SparkSession, df: DataFrame, path: str,
     from there, and the stage (made by this call) is removed.
     """
     stage = f"{path.rstrip('/')}.stage-{uuid.uuid4().hex[:12]}"
-    write_parquet(df, stage, partition_by=partition_by)
-    write_parquet(spark.read.schema(df.schema).parquet(stage), path, partition_by=partition_by)
+    write_files(df, fmt, stage, partition_by=partition_by)
+    staged = spark.read.format(fmt).schema(df.schema).load(stage)
+    write_files(staged, fmt, path, partition_by=partition_by)
     delete_path(spark, stage)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.format(fmt).schema(df.schema).load(path)
