@@ -36,6 +36,7 @@ def build_session(app_name: str = "silt", master: str | None = None,
         builder = builder.master(master)
     conf = dict(SESSION_CONF)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
