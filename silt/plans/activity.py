@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silt.functions import times
+from silt.functions.schemas import SILVER_SCHEMA
 from silt.operators.lookup import lookup_join, maybe_broadcast
 from silt.sources.tables import read_table
 
