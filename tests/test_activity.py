@@ -36,3 +36,26 @@ def test_country_json_round_trips(spark, small_dir):
     back = out.select(F.from_json("body", schema).alias("r")).select("r.*")
     codes = spark.read.parquet(f"{small_dir}/country_codes.parquet")
     assert back.exceptAll(codes).count() == 0 and codes.exceptAll(back).count() == 0
+
+
+def test_sliding_windows_match_sql(spark, small_dir):
+    from silt.streaming import windows as W
+    assert_same(W.action_sliding_counts(spark, small_dir), duck(small_dir),
+                W.ACTION_SLIDING_COUNTS_SQL)
+    total = W.action_sliding_counts(spark, small_dir).agg({"count": "sum"}).first()[0]
+    assert total == 2 * spark.read.parquet(f"{small_dir}/action_events.parquet").count()
+
+
+def test_message_decode_nulls_bad_bodies(spark):
+    from silt.streaming import messages as M
+    # Made-up message bodies: one good object, a truncated one, text, empty, an array.
+    bodies = [b'{"id": "7", "Device": "d", "x": 1.5}', b'{"id": "8", "Dev', b"hello", b"",
+              b'[{"id": "9"}]']
+    env = spark.createDataFrame([("0", i, None, bytearray(b)) for i, b in enumerate(bodies)],
+                                "partition string, sequenceNumber bigint, enqueuedTime timestamp, "
+                                "body binary")
+    out = {r.sequenceNumber: r for r in M.decode_messages(env).collect()}
+    assert out[0].id == "7" and out[0].x == 1.5
+    assert all(out[i].id is None and out[i].Device is None for i in range(1, 5))
+    status = {r.sequenceNumber: r.status for r in M.classify_messages(env).collect()}
+    assert status == {0: "ok", 1: "corrupt", 2: "corrupt", 3: "corrupt", 4: "corrupt"}
