@@ -36,3 +36,19 @@ BODY_SCHEMA = fields(
 ENVELOPE_SCHEMA = fields(
     ("sequenceNumber", L), ("partition", S), ("offset", S), ("enqueuedTime", T),
     ("body", BinaryType()))
+
+
+def flatten_columns(schema: StructType, prefix: str = "", sep: str = "_") -> list[tuple[str, str]]:
+    """(source path, output name) for every leaf field, nested structs lifted to the top.
+
+    Top-level fields keep their names; nested ones are named parent_child.
+    """
+    out = []
+    for f in schema.fields:
+        path = f"{prefix}.{f.name}" if prefix else f.name
+        name = path.replace(".", sep)
+        if isinstance(f.dataType, StructType):
+            out += flatten_columns(f.dataType, path, sep)
+        else:
+            out.append((path, name))
+    return out

@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silt.functions import times
-from silt.functions.schemas import SILVER_SCHEMA
+from silt.functions.schemas import EVENT_SCHEMA, SILVER_SCHEMA
+from silt.functions.text import md5_bucket
 from silt.operators.lookup import lookup_join, maybe_broadcast
+from silt.sources.schema import conform
 from silt.sources.tables import read_table
 
 SILVER_COLUMNS = ["country", "Arrival_Time", "Creation_Time", "Device", "Index", "Model",
@@ -49,8 +51,9 @@ def to_silver(events: DataFrame, country_codes: DataFrame) -> DataFrame:
         times.nanos_to_timestamp(F.col("Creation_Time")).alias("Creation_Time"),
         "Device", "Index", "Model", "User", "gt", "x", "y", "z",
         F.col("geolocation.city").alias("city"))
+    # The lookup's EnglishShortName is unique, so no per-key reduction is needed.
     enriched = lookup_join(decoded, country_codes, "country", "EnglishShortName",
-                           ["alpha3Code"])
+                           ["alpha3Code"], unique=True)
     return enriched.withColumnRenamed("alpha3Code", "countryCode3").select(*SILVER_COLUMNS)
 
 
@@ -237,3 +240,26 @@ FROM (SELECT geolocation.country AS country FROM activity_events
 WHERE e.country NOT IN (SELECT EnglishShortName FROM country_codes)
 GROUP BY e.country
 """
+
+
+def activity_conformed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity events bound by name to the declared event schema (order and types)."""
+    return conform(read_table(spark, base_dir, "activity_events"), EVENT_SCHEMA)
+
+
+def activity_key_sample(spark: SparkSession, base_dir: str, percent: int = 10) -> DataFrame:
+    """Repeatable sample of activity events: MD5 bucket of the event id below ``percent``.
+
+    Redelivered copies share an id, so they are kept or dropped together.
+    """
+    ev = read_table(spark, base_dir, "activity_events")
+    return ev.withColumn("bucket", md5_bucket(F.col("id"))).where(F.col("bucket") < percent)
+
+
+ACTIVITY_CONFORMED_SQL = "SELECT * FROM activity_events"
+
+ACTIVITY_KEY_SAMPLE_SQL = """
+SELECT * FROM (SELECT *, CAST(('0x' || substr(md5(CAST(id AS VARCHAR)), 1, 8))::BIGINT % 100 AS INTEGER)
+                           AS bucket FROM activity_events)
+WHERE bucket < 10
+"""

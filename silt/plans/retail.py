@@ -221,3 +221,24 @@ FROM (SELECT CustomerID, Country FROM retail_lines
       UNION ALL SELECT CustomerID, Country FROM retail_fixes)
 GROUP BY CustomerID, Country
 """
+
+
+def retail_total_change_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total quantity before and after the fix-batch upsert, and the change, in one SQL
+    statement whose difference is a scalar subquery over two views."""
+    read_table(spark, base_dir, "retail_lines").createOrReplaceTempView("retail_before")
+    retail_upsert_result(spark, base_dir).createOrReplaceTempView("retail_after")
+    return spark.sql(
+        "SELECT (SELECT sum(Quantity) FROM retail_before) AS quantity_before, "
+        "(SELECT sum(Quantity) FROM retail_after) AS quantity_after, "
+        "(SELECT sum(Quantity) FROM retail_after) - (SELECT sum(Quantity) FROM retail_before) "
+        "AS quantity_change")
+
+
+RETAIL_TOTAL_CHANGE_SQL = """
+WITH after AS (""" + RETAIL_UPSERT_SQL + """)
+SELECT CAST((SELECT sum(Quantity) FROM retail_lines) AS BIGINT) AS quantity_before,
+       CAST((SELECT sum(Quantity) FROM after) AS BIGINT) AS quantity_after,
+       CAST((SELECT sum(Quantity) FROM after) - (SELECT sum(Quantity) FROM retail_lines) AS BIGINT)
+         AS quantity_change
+"""

@@ -6,14 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from silt.session import fresh_dir
+
 
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}{where}")
+    """Create the database if missing, with its folder under the shared root by default.
+
+    A database left to the default warehouse folder could meet table folders
+    that an earlier application left behind, which a managed table refuses.
+    """
+    if spark.catalog.databaseExists(database):
+        return
+    where = location or fresh_dir(spark, f"{database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION '{where}'")
 
 
 def register_external_table(spark: SparkSession, database: str, table: str, path: str,

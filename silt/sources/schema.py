@@ -62,3 +62,15 @@ def append_evolving(spark: SparkSession, table_path: str, batch: DataFrame) -> D
         raise ValueError(f"columns change type: {clash}")
     write_parquet(batch, table_path, mode="append")
     return spark.read.option("mergeSchema", "true").parquet(table_path)
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Bind ``df`` to a declared schema by column name, with the schema's order and types.
+
+    ``DataFrame.to`` would fill a missing column with nulls, so missing columns
+    are rejected first; extra columns are dropped and types are cast.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {missing}")
+    return df.select(*schema.fieldNames()).to(schema)

@@ -59,3 +59,24 @@ def test_message_decode_nulls_bad_bodies(spark):
     assert all(out[i].id is None and out[i].Device is None for i in range(1, 5))
     status = {r.sequenceNumber: r.status for r in M.classify_messages(env).collect()}
     assert status == {0: "ok", 1: "corrupt", 2: "corrupt", 3: "corrupt", 4: "corrupt"}
+
+
+@pytest.mark.parametrize("fn,sql", [(A.activity_conformed, A.ACTIVITY_CONFORMED_SQL),
+                                    (A.activity_key_sample, A.ACTIVITY_KEY_SAMPLE_SQL)],
+                         ids=["activity_conformed", "activity_key_sample"])
+def test_added_activity_queries(spark, odd_dir, fn, sql):
+    assert_same(fn(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_conform_rejects_missing_columns(spark):
+    from silt.functions.schemas import EVENT_SCHEMA
+    from silt.sources.schema import conform
+    df = spark.createDataFrame([(1,)], "id bigint")
+    with pytest.raises(ValueError):
+        conform(df, EVENT_SCHEMA)
+
+
+def test_flatten_columns_names_nested_fields():
+    from silt.functions.schemas import EVENT_SCHEMA, flatten_columns
+    cols = dict(flatten_columns(EVENT_SCHEMA))
+    assert cols["geolocation.city"] == "geolocation_city" and cols["id"] == "id"

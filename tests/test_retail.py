@@ -71,3 +71,9 @@ def test_upsert_is_idempotent(spark, odd_dir):
     once = R.upsert_lines(lines, fixes)
     twice = R.upsert_lines(once, fixes)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_total_change_matches_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(R.retail_total_change_sql(spark, base), duck(base), R.RETAIL_TOTAL_CHANGE_SQL)
