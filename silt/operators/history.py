@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from silt.operators.lookup import maybe_broadcast
 from silt.operators.merge import merge
-from silt.sources.files import _fs, write_parquet
+from silt.sources.files import filesystem, write_parquet
 
 VERSION, OPERATION, LOADED_AT = "_version", "_operation", "_loaded_at"
 
@@ -36,7 +36,7 @@ class HistoryError(ValueError):
 
 def list_versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     """(version, operation) of every stored load, from the folder names."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     if not fs.exists(jpath):
         return []
     out = []

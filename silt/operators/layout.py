@@ -15,9 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silt.functions import times
+from silt.operators.lookup import estimated_bytes
 from silt.sources.files import read_json_lines, write_parquet
 
 DEVICE_COLUMNS = ["time", "action", "file_no", "date", "deviceId"]
+# Aimed size of one rewritten data file.
+TARGET_FILE_BYTES = 512 * 1024 * 1024
+
+
+def range_count(df: DataFrame, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Number of sorted ranges for a rewrite: enough for files near the target size."""
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    estimate = estimated_bytes(df)
+    if estimate is None:
+        return floor
+    return max(floor, -(-estimate // target_file_bytes))
 
 
 def add_date_and_device(events: DataFrame, seed: int | None = None, devices: int = 100) -> DataFrame:
@@ -47,16 +59,25 @@ def read_device_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def compact(df: DataFrame, path: str, partition_by: Sequence[str],
-            max_rows_per_file: int = 1_000_000) -> None:
+            max_rows_per_file: int = 1_000_000,
+            target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite as few large files per partition, at most ``max_rows_per_file`` each.
 
     The rebalance hint lets adaptive execution size write tasks from runtime
-    statistics: small partitions are coalesced, and a partition value holding a
-    large share of the rows is split over several tasks instead of one.
+    statistics: small partitions are coalesced up to the target size, and a
+    partition value holding a large share of the rows is split over several
+    tasks instead of one.
     """
-    balanced = df.hint("rebalance", *partition_by)
-    write_parquet(balanced, path, partition_by=list(partition_by),
-                  max_records_per_file=max_rows_per_file)
+    spark = df.sparkSession
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(target_file_bytes))
+    try:
+        balanced = df.hint("rebalance", *partition_by)
+        write_parquet(balanced, path, partition_by=list(partition_by),
+                      max_records_per_file=max_rows_per_file)
+    finally:
+        spark.conf.set(key, before)
 
 
 def cluster_by_column(df: DataFrame, path: str, partition_by: Sequence[str], column: str,
@@ -69,7 +90,7 @@ def cluster_by_column(df: DataFrame, path: str, partition_by: Sequence[str], col
     """
     if column in partition_by:
         raise ValueError("cannot cluster on a partition column")
-    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = ranges or range_count(df)
     keys = [*partition_by, column]
     clustered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     write_parquet(clustered, path, partition_by=list(partition_by))
@@ -105,7 +126,7 @@ def cluster_zorder(df: DataFrame, path: str, partition_by: Sequence[str],
                     *[F.max(c).alias(f"hi_{c}") for c in columns]).first()
     scaled = [_scaled_bits(F.col(c), F.lit(bounds[f"lo_{c}"]), F.lit(bounds[f"hi_{c}"]), bits)
               for c in columns]
-    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = ranges or range_count(df)
     with_z = df.withColumn("_z", z_value(scaled, bits))
     keys = [*partition_by, "_z"]
     out = with_z.repartitionByRange(n, *keys).sortWithinPartitions(*keys).drop("_z")

@@ -1,8 +1,10 @@
 """Enrichment joins against small lookup tables.
 
-A lookup is broadcast only after its size has been checked: the check counts
-at most ``max_broadcast_rows + 1`` rows, so it stays cheap even when the
-lookup turns out to be large.  Beyond the bound the join is left to the
+A lookup is broadcast only after its size has been checked.  The planner's
+size estimate (from file sizes) screens out inputs that are plainly too big
+without running anything; otherwise one distributed aggregate measures the
+input exactly: its row count and the length of each row as JSON text, a close
+stand-in for its in-memory size.  Beyond either bound the join is left to the
 planner, which shuffles both sides (adaptive execution splits skewed
 partitions).  The lookup is reduced to one row per key first, so an
 enrichment never multiplies the rows it enriches.
@@ -16,15 +18,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
-def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+# Stored (compressed) bytes can expand several times in memory; an input whose
+# estimate exceeds this multiple of the byte bound is rejected without a probe.
+ESTIMATE_SCREEN = 4
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, when the session exposes it."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+             max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` of data."""
+    if max_rows <= 0:
+        return False
+    estimate = estimated_bytes(df)
+    if estimate is not None and estimate > ESTIMATE_SCREEN * max_bytes:
+        return False
+    row_text = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(F.octet_length(row_text))).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is within the bound."""
+    """Mark ``df`` for broadcast when its size is within the bounds."""
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 

@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 PARQUET_CODECS = ("none", "uncompressed", "snappy", "gzip", "zstd")
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """Hadoop FileSystem and Path objects for ``path`` (local folder or cluster storage)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -27,13 +28,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this job created earlier in the same run."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
 

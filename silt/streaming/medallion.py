@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from silt.functions.schemas import EVENT_SCHEMA, SILVER_SCHEMA
 from silt.plans.activity import to_gold, to_silver
-from silt.sources.files import _fs
+from silt.sources.files import filesystem
 from silt.streaming.sinks import append_to_parquet, complete_to_parquet, run_to_completion
 
 
@@ -104,7 +104,7 @@ def run_pipeline(spark: SparkSession, landing: str, country_codes: DataFrame, ti
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create an empty folder so that a stream can watch it before the first load."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     if not fs.exists(jpath):
         fs.mkdirs(jpath)
 

@@ -77,3 +77,12 @@ def test_upsert_is_idempotent(spark, odd_dir):
 def test_total_change_matches_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(R.retail_total_change_sql(spark, base), duck(base), R.RETAIL_TOTAL_CHANGE_SQL)
+
+
+def test_size_check_bounds(spark, small_dir):
+    from silt.operators.lookup import is_small
+    events = spark.read.parquet(f"{small_dir}/activity_events.parquet")
+    assert is_small(events)
+    assert not is_small(events, max_rows=10)
+    assert not is_small(events, max_bytes=1000)
+    assert not is_small(events, max_rows=0)
