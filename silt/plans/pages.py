@@ -143,6 +143,17 @@ def page_counts_partition_counts(spark: SparkSession, base_dir: str, n: int = 8)
     return partition_counts(read_table(spark, base_dir, "page_counts"), n)
 
 
+def page_counts_random_sample(spark: SparkSession, base_dir: str, fraction: float = 0.1,
+                              seed: int = 42) -> DataFrame:
+    """A Bernoulli sample of the page counts: each row kept with probability ``fraction``.
+
+    The seed fixes the draw only for a fixed partitioning of the input; use a
+    key-hash sample (``people_key_sample``) where the same rows must come back
+    on every run.
+    """
+    return read_table(spark, base_dir, "page_counts").sample(fraction=fraction, seed=seed)
+
+
 # ------------------------------------------------------------ page views
 
 def _parsed_views(spark: SparkSession, base_dir: str) -> DataFrame:

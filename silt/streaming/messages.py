@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from silt.functions.schemas import BODY_SCHEMA, ENVELOPE_SCHEMA
+from silt.streaming.sinks import append_to_parquet
 
 _CORRUPT = "_corrupt_record"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
@@ -113,3 +114,9 @@ def decode_rows(bodies: DataFrame, schema: StructType) -> DataFrame:
     opts = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "allowNonNumericNumbers": "true"}
     return (bodies.select(F.from_json(F.col("body").cast("string"), schema, opts).alias("_r"))
             .select("_r.*"))
+
+
+def publish_stream(stream: DataFrame, sink: str, checkpoint: str, name: str = "publish",
+                   available_now: bool = True):
+    """Publish every row of a stream as a binary JSON message body to a Parquet sink."""
+    return append_to_parquet(encode_rows(stream), sink, checkpoint, name, available_now)

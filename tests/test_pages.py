@@ -52,3 +52,11 @@ def test_value_hash_is_spark_murmur_variant(spark):
     from pyspark.sql import functions as F
     got = df.select(F.abs(F.hash("article").cast("bigint"))).first()[0]
     assert got == 972882115
+
+
+def test_random_sample_is_a_subset(spark, small_dir):
+    sample = P.page_counts_random_sample(spark, small_dir, fraction=0.2)
+    pages = spark.read.parquet(f"{small_dir}/page_counts.parquet")
+    n, total = sample.count(), pages.count()
+    assert sample.exceptAll(pages).count() == 0
+    assert 0.1 * total < n < 0.3 * total
