@@ -7,15 +7,20 @@ never matches, so null-key source rows are inserted on every merge) or
 null-safely on request.  Like standard SQL, the merge fails when one target
 row could be matched by several source rows.
 
-Two physical strategies give the same rows:
-
-* When the source batch is small (its row count is checked against a bound),
-  it is broadcast.  The target is then streamed through a map-side hash join
-  and is never shuffled; the keys that matched come from a second, filtered
-  scan as a semi-join, and only those (at most the source's size) shuffle.
-* Otherwise both sides shuffle into a full outer join.  Under ``=`` matching,
-  target rows with a null key part bypass the join, since they cannot match
-  and would otherwise all land in one hot partition.
+The plan has no full outer join, which adaptive execution could not split when
+a target key is hot:
+
+* Updated target rows come from ``target LEFT JOIN source``.  When the source
+  batch is small (its rows and bytes are checked against bounds) it is
+  broadcast, so the target streams through a map-side hash join and is never
+  shuffled; otherwise the join shuffles and adaptive execution splits skewed
+  target partitions.
+* Inserted rows are the source rows whose key matched nothing: the matched
+  keys come from a semi-join of the target's key columns against the source's
+  keys, reduced to distinct keys (at most the source's size) before the
+  anti-join.
+* Under ``=`` matching, target rows with a null key part bypass both joins:
+  they cannot match, and would otherwise all hash to one partition.
 
 Expressions refer to the target's and the source's columns through ``t(c)``
 and ``s(c)``.
@@ -97,43 +102,31 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str], *,
 
     tgt = _prefixed(target, _T)
     src = _prefixed(source, _S).withColumn("_s_hit", F.lit(True))
+    src_keys = _prefixed(source.select(*keys), _S)
+    if max_broadcast_rows > 0 and is_small(source, max_broadcast_rows):
+        src, src_keys = F.broadcast(src), F.broadcast(src_keys)
     cond = _key_condition(keys, null_safe)
     matched = F.col("_s_hit").isNotNull()
     if condition is not None:
         matched = matched & F.coalesce(condition, F.lit(False))
 
-    def merged_row() -> list[Column]:
-        out = []
-        for c in cols:
-            new = update.get(c)
-            out.append((F.when(matched, new).otherwise(t(c)) if new is not None else t(c)).alias(c))
-        return out
-
-    def inserted_row(df: DataFrame) -> DataFrame:
-        typed = {c: insert.get(c, F.lit(None)).cast(target.schema[c].dataType).alias(c) for c in cols}
-        return df.select(*[typed[c] for c in cols])
-
-    if max_broadcast_rows > 0 and is_small(source, max_broadcast_rows):
-        updated = tgt.join(F.broadcast(src), cond, "left").select(*merged_row())
-        src_keys = _prefixed(source.select(*keys), _S)
-        hit_keys = (tgt.join(F.broadcast(src_keys), cond, "left_semi")
-                    .select(*[t(k).alias(_S + k) for k in keys]).distinct())
-        back = [F.col(_S + k).eqNullSafe(F.col("_h_" + k)) if null_safe
-                else F.col(_S + k) == F.col("_h_" + k) for k in keys]
-        hits = hit_keys.select(*[F.col(_S + k).alias("_h_" + k) for k in keys])
-        fresh = src.join(hits, reduce(lambda a, b: a & b, back), "left_anti")
-        return updated.unionByName(inserted_row(fresh))
-
-    if null_safe:
-        bypass = None
-        joinable = tgt
-    else:
+    bypass = None
+    if not null_safe:
         null_key = _any_null([t(k) for k in keys])
         bypass = tgt.where(null_key).select(*[t(c).alias(c) for c in cols])
-        joinable = tgt.where(~null_key)
-    tgt_m = joinable.withColumn("_t_hit", F.lit(True))
-    joined = tgt_m.join(src, cond, "full")
-    kept = joined.where(F.col("_t_hit").isNotNull()).select(*merged_row())
-    fresh = inserted_row(joined.where(F.col("_t_hit").isNull()))
-    result = kept.unionByName(fresh)
+        tgt = tgt.where(~null_key)
+
+    merged = []
+    for c in cols:
+        new = update.get(c)
+        merged.append((F.when(matched, new).otherwise(t(c)) if new is not None else t(c)).alias(c))
+    updated = tgt.join(src, cond, "left").select(*merged)
+
+    hits = (tgt.join(src_keys, cond, "left_semi")
+            .select(*[t(k).alias("_h_" + k) for k in keys]).distinct())
+    back = [F.col(_S + k).eqNullSafe(F.col("_h_" + k)) if null_safe
+            else F.col(_S + k) == F.col("_h_" + k) for k in keys]
+    fresh = src.join(hits, reduce(lambda a, b: a & b, back), "left_anti")
+    typed = {c: insert.get(c, F.lit(None)).cast(target.schema[c].dataType).alias(c) for c in cols}
+    result = updated.unionByName(fresh.select(*[typed[c] for c in cols]))
     return result.unionByName(bypass) if bypass is not None else result
