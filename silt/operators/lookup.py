@@ -1,7 +1,7 @@
 """Enrichment joins against small lookup tables.
 
 A lookup is broadcast only after its size has been checked.  The planner's
-size estimate (from file sizes) screens out inputs that are plainly too big
+size estimate (from file sizes) settles plainly tiny and plainly big inputs
 without running anything; otherwise one distributed aggregate measures the
 input exactly: its row count and the length of each row as JSON text, a close
 stand-in for its in-memory size.  Beyond either bound the join is left to the
@@ -24,6 +24,9 @@ DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 # Stored (compressed) bytes can expand several times in memory; an input whose
 # estimate exceeds this multiple of the byte bound is rejected without a probe.
 ESTIMATE_SCREEN = 4
+# An input estimated under this many bytes (a tenth of Spark's own automatic
+# broadcast threshold) is accepted without a probe.
+TINY_ESTIMATE = 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
@@ -42,6 +45,9 @@ def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     estimate = estimated_bytes(df)
     if estimate is not None and estimate > ESTIMATE_SCREEN * max_bytes:
         return False
+    if (estimate is not None and estimate <= TINY_ESTIMATE and max_bytes >= TINY_ESTIMATE
+            and max_rows >= DEFAULT_MAX_BROADCAST_ROWS):
+        return True
     row_text = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
     rows, size = df.agg(F.count(F.lit(1)), F.sum(F.octet_length(row_text))).first()
     return rows <= max_rows and (size or 0) <= max_bytes
