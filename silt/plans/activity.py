@@ -169,7 +169,9 @@ def country_codes_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- reference SQL
 
-ACTIVITY_SILVER_SQL = """
+# Times are computed as UTC wall-clock TIMESTAMPs, which no session time zone
+# affects, and returned as TIMESTAMPTZ instants like the tables' own columns.
+_UTC_SILVER_SQL = """
 SELECT e.geolocation.country AS country,
        make_timestamp((e.Arrival_Time // 1000) * 1000000) AS Arrival_Time,
        make_timestamp(e.Creation_Time // 1000) AS Creation_Time,
@@ -179,12 +181,19 @@ FROM activity_events e
 LEFT JOIN country_codes c ON c.EnglishShortName = e.geolocation.country
 """
 
+ACTIVITY_SILVER_SQL = f"""
+SELECT country, timezone('UTC', Arrival_Time) AS Arrival_Time,
+       timezone('UTC', Creation_Time) AS Creation_Time, Device, "Index", Model, "User", gt,
+       x, y, z, city, countryCode3
+FROM ({_UTC_SILVER_SQL})
+"""
+
 HOURLY_ACTIVITY_SQL = f"""
-WITH silver AS ({ACTIVITY_SILVER_SQL})
-SELECT gt, countryCode3, date_trunc('hour', Arrival_Time) AS window_start,
-       CAST(hour(date_trunc('hour', Arrival_Time)) AS INTEGER) AS hour,
+WITH silver AS ({_UTC_SILVER_SQL})
+SELECT gt, countryCode3, timezone('UTC', date_trunc('hour', Arrival_Time)) AS window_start,
+       CAST(hour(Arrival_Time) AS INTEGER) AS hour,
        CAST(count(*) AS BIGINT) AS count
-FROM silver GROUP BY 1, 2, 3
+FROM silver GROUP BY gt, countryCode3, date_trunc('hour', Arrival_Time), hour(Arrival_Time)
 """
 
 ACTIVITY_FLATTEN_SQL = """
@@ -194,9 +203,9 @@ FROM activity_events
 """
 
 ACTIVITY_EPOCH_TIMES_SQL = """
-SELECT id, make_timestamp(Arrival_Time * 1000) AS arrival_ts,
-       make_timestamp((Arrival_Time // 1000) * 1000000) AS arrival_ts_cut,
-       make_timestamp(Creation_Time // 1000) AS creation_ts,
+SELECT id, timezone('UTC', make_timestamp(Arrival_Time * 1000)) AS arrival_ts,
+       timezone('UTC', make_timestamp((Arrival_Time // 1000) * 1000000)) AS arrival_ts_cut,
+       timezone('UTC', make_timestamp(Creation_Time // 1000)) AS creation_ts,
        CAST(make_timestamp(Arrival_Time * 1000) AS DATE) AS arrival_date
 FROM activity_events
 """
