@@ -272,3 +272,29 @@ SELECT * FROM (SELECT *, CAST(('0x' || substr(md5(CAST(id AS VARCHAR)), 1, 8))::
                            AS bucket FROM activity_events)
 WHERE bucket < 10
 """
+
+
+def activity_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per creation day and phone model: events, events arriving over an hour late, and
+    the largest delay in seconds -- the figures that size a stream's watermark.
+
+    The delay is arrival (epoch ms) minus creation (epoch ns), both in whole
+    milliseconds by integer division.
+    """
+    ev = read_table(spark, base_dir, "activity_events")
+    delay_ms = F.col("Arrival_Time") - times.floor_div(F.col("Creation_Time"), 1_000_000)
+    day = F.to_date(times.nanos_to_timestamp(F.col("Creation_Time"))).alias("day")
+    return ev.groupBy(day, "Model").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(delay_ms > 3_600_000).alias("late_events"),
+        F.floor(F.max(delay_ms) / 1000).cast("bigint").alias("max_delay_s"))
+
+
+ACTIVITY_LATE_ARRIVALS_SQL = """
+SELECT CAST(make_timestamp(Creation_Time // 1000) AS DATE) AS day, Model,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE Arrival_Time - Creation_Time // 1000000 > 3600000) AS BIGINT)
+         AS late_events,
+       CAST(floor(max(Arrival_Time - Creation_Time // 1000000) / 1000) AS BIGINT) AS max_delay_s
+FROM activity_events GROUP BY 1, 2
+"""

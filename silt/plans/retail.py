@@ -242,3 +242,23 @@ SELECT CAST((SELECT sum(Quantity) FROM retail_lines) AS BIGINT) AS quantity_befo
        CAST((SELECT sum(Quantity) FROM after) - (SELECT sum(Quantity) FROM retail_lines) AS BIGINT)
          AS quantity_change
 """
+
+
+def retail_country_revenue(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k countries with the largest revenue (quantity times unit price), with their
+    invoices and lines; ties broken by country name."""
+    lines = read_table(spark, base_dir, "retail_lines")
+    per_invoice = lines.groupBy("Country", "InvoiceNo").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("r"))
+    per_country = per_invoice.groupBy("Country").agg(
+        F.sum("r").alias("revenue"), F.count("InvoiceNo").alias("invoices"),
+        F.sum("n").alias("lines"))
+    return (per_country.orderBy(F.col("revenue").desc(), F.col("Country").asc()).limit(k)
+            .select("Country", "revenue", "invoices", "lines"))
+
+
+RETAIL_COUNTRY_REVENUE_SQL = """
+SELECT Country, sum(Quantity * UnitPrice) AS revenue,
+       CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS invoices, CAST(count(*) AS BIGINT) AS lines
+FROM retail_lines GROUP BY Country ORDER BY revenue DESC, Country ASC LIMIT 10
+"""

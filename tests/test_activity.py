@@ -80,3 +80,9 @@ def test_flatten_columns_names_nested_fields():
     from silt.functions.schemas import EVENT_SCHEMA, flatten_columns
     cols = dict(flatten_columns(EVENT_SCHEMA))
     assert cols["geolocation.city"] == "geolocation_city" and cols["id"] == "id"
+
+
+def test_late_arrivals_match_sql(spark, odd_dir, small_dir):
+    for base in (odd_dir, small_dir):
+        assert_same(A.activity_late_arrivals(spark, base), duck(base),
+                    A.ACTIVITY_LATE_ARRIVALS_SQL)

@@ -86,3 +86,9 @@ def test_size_check_bounds(spark, small_dir):
     assert not is_small(events, max_rows=10)
     assert not is_small(events, max_bytes=1000)
     assert not is_small(events, max_rows=0)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_country_revenue_matches_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(R.retail_country_revenue(spark, base), duck(base), R.RETAIL_COUNTRY_REVENUE_SQL)
