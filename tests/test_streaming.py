@@ -85,3 +85,16 @@ def test_envelope_stream_rate_limit_keeps_result(spark):
         run_to_completion(q)
         assert spark.read.parquet(f"{root}/t").count() == 40
         assert len(q.recentProgress) == 4 // limit
+
+
+def test_preview_of_a_small_aggregate(spark):
+    from silt.streaming.sinks import preview_stream
+    landing = fresh_dir(spark, "actions")
+    _land(landing, [[(T0 + 10, "Open"), (T0 + 20, "Open")], [(T0 + 30, "Close")]])
+    q = preview_stream(W.window_counts(W.action_file_stream(spark, landing)), "action_preview")
+    try:
+        q.processAllAvailable()
+        rows = {r.action: r["count"] for r in spark.table("action_preview").collect()}
+    finally:
+        q.stop()
+    assert rows == {"Open": 2, "Close": 1}
