@@ -69,21 +69,23 @@ def start_bronze(spark: SparkSession, landing: str, tiers: Tiers,
 
 
 def start_silver(spark: SparkSession, tiers: Tiers, country_codes: DataFrame,
-                 with_backfill: bool = False, available_now: bool = True) -> StreamingQuery:
+                 with_backfill: bool = False, available_now: bool = True,
+                 interval: str | None = None) -> StreamingQuery:
     events = spark.readStream.schema(EVENT_SCHEMA).parquet(tiers.bronze)
     if with_backfill:
         events = events.unionByName(spark.readStream.schema(EVENT_SCHEMA).parquet(tiers.backfill))
     return append_to_parquet(to_silver(events, country_codes), tiers.silver,
-                             tiers.checkpoint("silver"), "silver", available_now)
+                             tiers.checkpoint("silver"), "silver", available_now, interval)
 
 
 def silver_stream(spark: SparkSession, tiers: Tiers) -> DataFrame:
     return spark.readStream.schema(SILVER_SCHEMA).parquet(tiers.silver)
 
 
-def start_gold(spark: SparkSession, tiers: Tiers, available_now: bool = True) -> StreamingQuery:
+def start_gold(spark: SparkSession, tiers: Tiers, available_now: bool = True,
+               interval: str | None = None) -> StreamingQuery:
     return complete_to_parquet(to_gold(silver_stream(spark, tiers)), tiers.gold,
-                               tiers.checkpoint("gold"), "gold", available_now)
+                               tiers.checkpoint("gold"), "gold", available_now, interval)
 
 
 def run_pipeline(spark: SparkSession, landing: str, country_codes: DataFrame, tiers: Tiers,
@@ -102,6 +104,34 @@ def run_pipeline(spark: SparkSession, landing: str, country_codes: DataFrame, ti
     return spark.read.parquet(tiers.gold)
 
 
+def start_pipeline(spark: SparkSession, landing: str, country_codes: DataFrame, tiers: Tiers,
+                   interval: str = "1 minute", with_backfill: bool = True) -> list[StreamingQuery]:
+    """Start bronze, silver and gold as continuously running queries.
+
+    Each query triggers on the given processing-time interval.  Backfill loads
+    appended with ``append_backfill`` while they run reach silver and gold on
+    the next triggers.  Returns the queries (bronze, silver, gold); stop them
+    with ``StreamingQuery.stop``.
+    """
+    if with_backfill:
+        ensure_folder(spark, tiers.backfill)
+    raw = json_file_stream(spark, landing)
+    bronze = append_to_parquet(raw, tiers.bronze, tiers.checkpoint("bronze"), "bronze",
+                               available_now=False, interval=interval)
+    ensure_folder(spark, tiers.bronze)
+    silver = start_silver(spark, tiers, country_codes, with_backfill, available_now=False,
+                          interval=interval)
+    ensure_folder(spark, tiers.silver)
+    gold = start_gold(spark, tiers, available_now=False, interval=interval)
+    return [bronze, silver, gold]
+
+
+def drain(queries: list[StreamingQuery]) -> None:
+    """Process everything available, upstream queries first."""
+    for q in queries:
+        q.processAllAvailable()
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create an empty folder so that a stream can watch it before the first load."""
     fs, jpath = filesystem(spark, path)

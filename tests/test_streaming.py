@@ -98,3 +98,27 @@ def test_preview_of_a_small_aggregate(spark):
     finally:
         q.stop()
     assert rows == {"Open": 2, "Close": 1}
+
+
+def test_running_pipeline_takes_live_files_and_backfill(spark, small_dir):
+    from oracle import assert_same, duck
+
+    from silt.plans.activity import HOURLY_ACTIVITY_SQL
+    from silt.streaming import medallion as Med
+    events = spark.read.parquet(f"{small_dir}/activity_events.parquet")
+    codes = spark.read.parquet(f"{small_dir}/country_codes.parquet")
+    cut = F.timestamp_millis("Arrival_Time") < F.lit("2026-03-09 00:00:00").cast("timestamp")
+    landing = fresh_dir(spark, "landing")
+    tiers = Med.Tiers(fresh_dir(spark, "medallion"))
+    events.where(~cut).repartition(3).write.json(landing)
+    queries = Med.start_pipeline(spark, landing, codes, tiers, interval="1 second")
+    try:
+        Med.drain(queries)
+        history = events.where(cut)
+        for part in range(2):
+            Med.append_backfill(history.where(F.pmod(F.hash("id"), F.lit(2)) == part), tiers)
+            Med.drain(queries)
+    finally:
+        for q in queries:
+            q.stop()
+    assert_same(spark.read.parquet(tiers.gold), duck(small_dir), HOURLY_ACTIVITY_SQL)
