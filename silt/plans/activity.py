@@ -167,7 +167,7 @@ def country_codes_json(spark: SparkSession, base_dir: str) -> DataFrame:
                                            "numericCode")).alias("body"))
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------- SQL stating each result, for tests
 
 # Times are computed as UTC wall-clock TIMESTAMPs, which no session time zone
 # affects, and returned as TIMESTAMPTZ instants like the tables' own columns.

@@ -205,7 +205,7 @@ def site_totals_formatted(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.format_number("mean", 2).alias("mean_text")))
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------- SQL stating each result, for tests
 
 TOP_ARTICLES_SQL = """
 SELECT project, article, requests FROM page_counts

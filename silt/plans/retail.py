@@ -151,7 +151,7 @@ def incremental_counts_null_safe(spark: SparkSession, base_dir: str) -> DataFram
     return _incremental(spark, base_dir, null_safe=True)
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------- SQL stating each result, for tests
 
 RETAIL_AGG_MAPPING_SQL = """
 SELECT Country, CAST(sum(Quantity) AS BIGINT) AS sum_Quantity, avg(UnitPrice) AS avg_UnitPrice,
