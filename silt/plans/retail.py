@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from silt.operators.merge import merge, s, t
 from silt.session import fresh_dir
+from silt.sources.catalog import save_bucketed_table
 from silt.sources.files import replace_path, write_parquet
 from silt.sources.tables import read_table
 
@@ -118,6 +119,30 @@ def retail_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert_table(spark, table, read_table(spark, base_dir, "retail_fixes"))
 
 
+def upsert_bucketed_table(spark: SparkSession, table: str, fixes: DataFrame,
+                          buckets: int) -> DataFrame:
+    """Upsert into a catalog table bucketed on (InvoiceNo, StockCode).
+
+    The merge's joins read the table's buckets in place, so only the fix batch
+    is shuffled, however large the table.  The result is staged to files, then
+    saved over the table with the same bucketing.
+    """
+    database, name = table.replace("`", "").split(".", 1)
+    merged = upsert_lines(spark.table(table), fixes)
+    stage = fresh_dir(spark, "retail-stage")
+    write_parquet(merged, stage)
+    save_bucketed_table(spark.read.parquet(stage), database, name, RETAIL_KEY, buckets)
+    return spark.table(table)
+
+
+def retail_upsert_bucketed(spark: SparkSession, base_dir: str, buckets: int = 8) -> DataFrame:
+    """The retail upsert against a table bucketed on its merge key."""
+    table = save_bucketed_table(read_table(spark, base_dir, "retail_lines"), "silt_lake",
+                                "retail_bucketed", RETAIL_KEY, buckets)
+    return upsert_bucketed_table(spark, table, read_table(spark, base_dir, "retail_fixes"),
+                                 buckets)
+
+
 def refresh_counts(spark: SparkSession, detail_path: str, counts_path: str, batch: DataFrame,
                    null_safe: bool = False) -> DataFrame:
     """Append a batch to the detail table and fold its counts into the stored counts.

@@ -53,6 +53,21 @@ def save_managed_table(df: DataFrame, database: str, table: str) -> str:
     return name
 
 
+def save_bucketed_table(df: DataFrame, database: str, table: str, keys: Sequence[str],
+                        buckets: int) -> str:
+    """Save ``df`` as a managed table hash-bucketed and sorted on ``keys``.
+
+    Later joins and aggregations on those keys read each bucket as a ready
+    partition, so the table side of them is never shuffled.
+    """
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    name = f"{quote(database)}.{quote(table)}"
+    (df.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+     .saveAsTable(name))
+    return name
+
+
 def share_global_view(df: DataFrame, name: str) -> str:
     """Register ``df`` as an application-wide view; other sessions read global_temp.name."""
     df.createOrReplaceGlobalTempView(name)

@@ -62,8 +62,9 @@ def json_file_stream(spark: SparkSession, landing: str, schema: StructType = EVE
 
 
 def start_bronze(spark: SparkSession, landing: str, tiers: Tiers,
-                 available_now: bool = True) -> StreamingQuery:
-    raw = json_file_stream(spark, landing)
+                 available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+    """Raw landed rows appended to bronze, ``files_per_trigger`` files per micro-batch."""
+    raw = json_file_stream(spark, landing, files_per_trigger=files_per_trigger)
     return append_to_parquet(raw, tiers.bronze, tiers.checkpoint("bronze"), "bronze",
                              available_now)
 
@@ -89,7 +90,7 @@ def start_gold(spark: SparkSession, tiers: Tiers, available_now: bool = True,
 
 
 def run_pipeline(spark: SparkSession, landing: str, country_codes: DataFrame, tiers: Tiers,
-                 with_backfill: bool = False) -> DataFrame:
+                 with_backfill: bool = False, files_per_trigger: int = 1) -> DataFrame:
     """Process every landed file through bronze, silver and gold; return gold.
 
     Each tier runs as an available-now query: it takes everything new since its
@@ -98,14 +99,15 @@ def run_pipeline(spark: SparkSession, landing: str, country_codes: DataFrame, ti
     """
     if with_backfill:
         ensure_folder(spark, tiers.backfill)
-    run_to_completion(start_bronze(spark, landing, tiers))
+    run_to_completion(start_bronze(spark, landing, tiers, files_per_trigger=files_per_trigger))
     run_to_completion(start_silver(spark, tiers, country_codes, with_backfill))
     run_to_completion(start_gold(spark, tiers))
     return spark.read.parquet(tiers.gold)
 
 
 def start_pipeline(spark: SparkSession, landing: str, country_codes: DataFrame, tiers: Tiers,
-                   interval: str = "1 minute", with_backfill: bool = True) -> list[StreamingQuery]:
+                   interval: str = "1 minute", with_backfill: bool = True,
+                   files_per_trigger: int = 1) -> list[StreamingQuery]:
     """Start bronze, silver and gold as continuously running queries.
 
     Each query triggers on the given processing-time interval.  Backfill loads
@@ -115,7 +117,7 @@ def start_pipeline(spark: SparkSession, landing: str, country_codes: DataFrame,
     """
     if with_backfill:
         ensure_folder(spark, tiers.backfill)
-    raw = json_file_stream(spark, landing)
+    raw = json_file_stream(spark, landing, files_per_trigger=files_per_trigger)
     bronze = append_to_parquet(raw, tiers.bronze, tiers.checkpoint("bronze"), "bronze",
                                available_now=False, interval=interval)
     ensure_folder(spark, tiers.bronze)

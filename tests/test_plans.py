@@ -48,3 +48,18 @@ def test_merge_never_plans_a_full_outer_join(spark, small_dir):
 def test_reports_aggregate_map_side(spark, small_dir):
     text = plan(activity.user_activity_counts(spark, small_dir))
     assert text.count("HashAggregate") >= 2 and "partial_count" in text
+
+
+def test_merge_into_bucketed_table_shuffles_only_the_batch(spark, small_dir):
+    from silt.sources.catalog import save_bucketed_table
+    lines = spark.read.parquet(f"{small_dir}/retail_lines.parquet")
+    fixes = spark.read.parquet(f"{small_dir}/retail_fixes.parquet")
+    name = save_bucketed_table(lines, "silt_lake", "plan_bucketed", retail.RETAIL_KEY, 8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(merge(spark.table(name), fixes, retail.RETAIL_KEY, max_broadcast_rows=0))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = [line for line in text.splitlines()
+                if line.startswith("Arguments: hashpartitioning(")]
+    assert shuffles and all("_t_" not in line for line in shuffles)

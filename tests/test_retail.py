@@ -92,3 +92,7 @@ def test_size_check_bounds(spark, small_dir):
 def test_country_revenue_matches_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(R.retail_country_revenue(spark, base), duck(base), R.RETAIL_COUNTRY_REVENUE_SQL)
+
+
+def test_bucketed_upsert_matches_sql(spark, odd_dir):
+    assert_same(R.retail_upsert_bucketed(spark, odd_dir), duck(odd_dir), R.RETAIL_UPSERT_SQL)
