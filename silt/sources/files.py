@@ -118,7 +118,9 @@ def replace_path(spark: SparkSession, df: DataFrame, path: str,
 
     Overwriting a folder that the plan still reads would delete its input
     first.  The result is staged to a sibling folder, copied over the target
-    from there, and the stage (made by this call) is removed.
+    from there, and the stage (made by this call) is removed only after the
+    copy succeeded: if the copy fails, the complete result is still in the
+    stage and the copy can be repeated from it.
     """
     stage = f"{path.rstrip('/')}.stage-{uuid.uuid4().hex[:12]}"
     write_files(df, fmt, stage, partition_by=partition_by)
