@@ -13,11 +13,11 @@ from silt.sources.files import write_parquet
 
 def schema_problems(batch: StructType, target: StructType) -> list[str]:
     """Differences that make a batch unfit to append: missing, extra or retyped columns."""
-    want = {f.name: f.dataType for f in target.fields}
-    got = {f.name: f.dataType for f in batch.fields}
+    want = {f.name: f.dataType.simpleString() for f in target.fields}
+    got = {f.name: f.dataType.simpleString() for f in batch.fields}
     problems = [f"missing column {n}" for n in want if n not in got]
     problems += [f"unexpected column {n}" for n in got if n not in want]
-    problems += [f"column {n} is {got[n].simpleString()}, expected {want[n].simpleString()}"
+    problems += [f"column {n} is {got[n]}, expected {want[n]}"
                  for n in want if n in got and got[n] != want[n]]
     return problems
 
@@ -56,8 +56,8 @@ def append_evolving(spark: SparkSession, table_path: str, batch: DataFrame) -> D
     both must keep their type.
     """
     target = spark.read.parquet(table_path).schema
-    clash = [f.name for f in batch.schema.fields
-             if f.name in target.fieldNames() and target[f.name].dataType != f.dataType]
+    clash = [f.name for f in batch.schema.fields if f.name in target.fieldNames()
+             and target[f.name].dataType.simpleString() != f.dataType.simpleString()]
     if clash:
         raise ValueError(f"columns change type: {clash}")
     write_parquet(batch, table_path, mode="append")
