@@ -155,13 +155,16 @@ def hour_of_day_sql(spark: SparkSession, tiers: Tiers, view: str = "silver_event
 
 
 def copy_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                renames: dict[str, str] | None = None, files_per_trigger: int = 1) -> StreamingQuery:
+                renames: dict[str, str] | None = None, files_per_trigger: int = 1,
+                available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Stream landed JSON files to a Parquet folder, renaming columns on the way.
 
     Started again with the same checkpoint and folder, it takes only files it
     has not committed yet, including files that landed while it was stopped.
+    A stop in the middle of a micro-batch leaves no visible rows behind: the
+    folder's readers follow the sink's commit log.
     """
     raw = json_file_stream(spark, landing, files_per_trigger=files_per_trigger)
     if renames:
         raw = raw.withColumnsRenamed(renames)
-    return append_to_parquet(raw, sink, checkpoint, "activity_copy")
+    return append_to_parquet(raw, sink, checkpoint, "activity_copy", available_now, interval)
