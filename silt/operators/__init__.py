@@ -1,0 +1 @@
+"""DataFrame operators: lookups, deduplication, merges, history, layout and caching."""

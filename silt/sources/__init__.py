@@ -1,0 +1 @@
+"""Reading and writing files, catalog tables, JDBC tables and JSON documents."""

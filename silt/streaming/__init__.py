@@ -1,0 +1 @@
+"""Structured Streaming jobs: file and message streams, window counts, medallion tiers."""
