@@ -28,13 +28,16 @@ and ``s(c)``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from silt.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, is_small
+from silt.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, is_small, maybe_broadcast
+from silt.sources.files import delete_path
 
 _T = "_t_"
 _S = "_s_"
@@ -130,3 +133,54 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str], *,
     typed = {c: insert.get(c, F.lit(None)).cast(target.schema[c].dataType).alias(c) for c in cols}
     result = updated.unionByName(fresh.select(*[typed[c] for c in cols]))
     return result.unionByName(bypass) if bypass is not None else result
+
+
+def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, on: Sequence[str],
+                          partition_col: str, schema: StructType, table: str | None = None,
+                          null_safe: bool = False, **merge_kw) -> DataFrame:
+    """Merge ``source`` into a partitioned Parquet table, rewriting only touched partitions.
+
+    The touched partitions are those holding target rows whose key the batch
+    matches, plus those the batch's rows belong to (an update may move a row
+    to another partition).  Only they are read, merged and written back, with
+    dynamic partition overwrite, so the cost follows the batch rather than the
+    table.  Partition values are collected to the driver: their number is
+    bounded by the table's partition count, never by its rows.
+
+    ``table`` names a catalog table over ``path``; it is used to empty a
+    partition whose rows all moved elsewhere, which a dynamic overwrite
+    cannot express.
+    """
+    keys = list(on)
+    target = spark.read.schema(schema).parquet(path)
+    src_keys = source.select(*[F.col(k).alias(_S + k) for k in keys]).distinct()
+    cond = reduce(lambda a, b: a & b,
+                  [F.col(k).eqNullSafe(F.col(_S + k)) if null_safe else F.col(k) == F.col(_S + k)
+                   for k in keys])
+    hit = target.join(maybe_broadcast(src_keys), cond, "left_semi").select(partition_col)
+    parts = [r[0] for r in hit.union(source.select(partition_col)).distinct().collect()]
+    values = [p for p in parts if p is not None]
+    touched = F.col(partition_col).isin(values)
+    if len(values) < len(parts):
+        touched = touched | F.col(partition_col).isNull()
+    merged = merge(target.where(touched), source, keys, null_safe=null_safe, **merge_kw)
+
+    stage = f"{path.rstrip('/')}.stage-{uuid.uuid4().hex[:12]}"
+    merged.write.partitionBy(partition_col).parquet(stage)
+    staged = spark.read.schema(schema).parquet(stage)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+    kept = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    emptied = [p for p in values if p not in kept]
+    if emptied:
+        if table is None:
+            raise ValueError(f"partitions {emptied} became empty; pass the catalog table name")
+        empty = staged.limit(0).drop(partition_col)
+        empty.createOrReplaceTempView("_silt_empty_rows")
+        for value in emptied:
+            literal = str(value).replace("'", "\\'")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_col} = '{literal}') "
+                      f"SELECT * FROM _silt_empty_rows")
+        spark.catalog.dropTempView("_silt_empty_rows")
+    delete_path(spark, stage)
+    return spark.read.schema(schema).parquet(path)

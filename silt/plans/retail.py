@@ -7,14 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silt.operators.merge import merge, s, t
+from silt.operators.merge import merge, merge_into_partitions, s, t
 from silt.session import fresh_dir
-from silt.sources.catalog import save_bucketed_table
+from silt.sources.catalog import register_external_table, save_bucketed_table
 from silt.sources.files import replace_path, write_parquet
 from silt.sources.tables import read_table
 
 RETAIL_KEY = ["InvoiceNo", "StockCode"]
 COUNT_KEY = ["CustomerID", "Country"]
+# Declared retail line schema, Country last as in the table.
+RETAIL_DDL = ("InvoiceNo BIGINT, StockCode STRING, Description STRING, Quantity INT, "
+              "InvoiceDate STRING, UnitPrice DOUBLE, CustomerID BIGINT, Country STRING")
 
 # The per-country aggregate mapping of the retail report: column -> function.
 RETAIL_AGG_SPEC = {"Quantity": "sum", "UnitPrice": "avg", "InvoiceNo": "count",
@@ -143,6 +146,18 @@ def retail_upsert_bucketed(spark: SparkSession, base_dir: str, buckets: int = 8)
                                  buckets)
 
 
+def retail_upsert_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The retail upsert against a Country-partitioned table, rewriting only the
+    partitions that the fix batch touches."""
+    lines = read_table(spark, base_dir, "retail_lines")
+    path = fresh_dir(spark, "retail-by-country")
+    write_parquet(lines, path, partition_by=["Country"])
+    name = register_external_table(spark, "silt_lake", "retail_partitioned", path, RETAIL_DDL,
+                                   ["Country"])
+    return merge_into_partitions(spark, path, read_table(spark, base_dir, "retail_fixes"),
+                                 RETAIL_KEY, "Country", lines.schema, table=name)
+
+
 def refresh_counts(spark: SparkSession, detail_path: str, counts_path: str, batch: DataFrame,
                    null_safe: bool = False) -> DataFrame:
     """Append a batch to the detail table and fold its counts into the stored counts.

@@ -9,13 +9,11 @@ from silt.session import fresh_dir
 from silt.sources.catalog import (ensure_database, register_external_table, save_managed_table,
                                   share_global_view)
 from silt.sources.files import read_files, write_files, write_parquet
+from silt.plans.retail import RETAIL_DDL
 from silt.sources.tables import read_table
 
 # Declared page-count schema.
 PAGE_COUNTS_DDL = "project STRING, article STRING, requests INT, bytes_served BIGINT"
-# Declared retail line schema, with Country (the partition column) last.
-RETAIL_DDL = ("InvoiceNo BIGINT, StockCode STRING, Description STRING, Quantity INT, "
-              "InvoiceDate STRING, UnitPrice DOUBLE, CustomerID BIGINT, Country STRING")
 LAKE_DB = "silt_lake"
 
 

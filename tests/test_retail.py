@@ -96,3 +96,37 @@ def test_country_revenue_matches_sql(spark, request, which):
 
 def test_bucketed_upsert_matches_sql(spark, odd_dir):
     assert_same(R.retail_upsert_bucketed(spark, odd_dir), duck(odd_dir), R.RETAIL_UPSERT_SQL)
+
+
+def test_partitioned_upsert_rewrites_only_touched_partitions(spark, small_dir):
+    import glob
+    import os
+
+    from silt.operators.merge import merge_into_partitions
+    from silt.session import fresh_dir, local_path
+    from silt.sources.catalog import register_external_table
+    from silt.sources.files import write_parquet
+    # Made-up lines: country C moves its only row to B, so C must end up empty.
+    rows = [(1, "x", "d", 1, "1/1/26 0:00", 1.0, 7, "A"), (2, "y", "d", 1, "1/1/26 0:00", 1.0, 7, "B"),
+            (3, "z", "d", 1, "1/1/26 0:00", 1.0, 7, "C"), (None, "w", "d", 1, "1/1/26 0:00", 1.0, 7, "D")]
+    lines = spark.createDataFrame(rows, R.RETAIL_DDL)
+    fixes = spark.createDataFrame([(3, "z", "moved", 2, "1/2/26 0:00", 1.0, 7, "B"),
+                                   (9, "n", "new", 1, "1/2/26 0:00", 1.0, 8, "E")], R.RETAIL_DDL)
+    path = fresh_dir(spark, "parts")
+    write_parquet(lines, path, partition_by=["Country"])
+    name = register_external_table(spark, "silt_lake", "parts_check", path, R.RETAIL_DDL,
+                                   ["Country"])
+    untouched = {c: sorted(glob.glob(os.path.join(local_path(path), f"Country={c}", "*.parquet")))
+                 for c in ("A", "D")}
+    out = merge_into_partitions(spark, path, fixes, R.RETAIL_KEY, "Country", lines.schema,
+                                table=name)
+    want = R.upsert_lines(lines, fixes)
+    assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
+    for c, files in untouched.items():
+        assert sorted(glob.glob(os.path.join(local_path(path), f"Country={c}", "*.parquet"))) == files
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_partitioned_upsert_matches_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(R.retail_upsert_partitioned(spark, base), duck(base), R.RETAIL_UPSERT_SQL)
