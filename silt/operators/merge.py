@@ -166,10 +166,10 @@ def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, on:
     merged = merge(target.where(touched), source, keys, null_safe=null_safe, **merge_kw)
 
     stage = f"{path.rstrip('/')}.stage-{uuid.uuid4().hex[:12]}"
-    merged.write.partitionBy(partition_col).parquet(stage)
+    merged.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(stage)
     staged = spark.read.schema(schema).parquet(stage)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    (staged.hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
     kept = {r[0] for r in staged.select(partition_col).distinct().collect()}
     emptied = [p for p in values if p not in kept]
     if emptied:

@@ -151,7 +151,7 @@ def retail_upsert_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
     partitions that the fix batch touches."""
     lines = read_table(spark, base_dir, "retail_lines")
     path = fresh_dir(spark, "retail-by-country")
-    write_parquet(lines, path, partition_by=["Country"])
+    write_parquet(lines, path, partition_by=["Country"], balance=True)
     name = register_external_table(spark, "silt_lake", "retail_partitioned", path, RETAIL_DDL,
                                    ["Country"])
     return merge_into_partitions(spark, path, read_table(spark, base_dir, "retail_fixes"),

@@ -48,7 +48,8 @@ def retail_external_table(spark: SparkSession, base_dir: str, database: str = LA
                           table: str = "retail_by_country") -> DataFrame:
     """Rows per country from Country-partitioned retail files registered as a table."""
     path = fresh_dir(spark, "retail-by-country")
-    write_parquet(read_table(spark, base_dir, "retail_lines"), path, partition_by=["Country"])
+    write_parquet(read_table(spark, base_dir, "retail_lines"), path, partition_by=["Country"],
+                  balance=True)
     name = register_external_table(spark, database, table, path, RETAIL_DDL, ["Country"])
     return spark.table(name).groupBy("Country").agg(F.count(F.lit(1)).alias("rows"))
 

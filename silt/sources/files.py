@@ -93,17 +93,25 @@ def write_files(df: DataFrame, fmt: str, path: str, mode: str = "overwrite",
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] | None = None,
                   compression: str | None = None, files: int | None = None,
-                  max_records_per_file: int | None = None) -> None:
+                  max_records_per_file: int | None = None, balance: bool = False) -> None:
     """Write Parquet, optionally as exactly ``files`` output files.
 
     ``files`` repartitions round-robin before the write: the number of output
     files then follows the partition count whatever the shuffle settings, and
     every file receives rows when there are at least that many rows.
+
+    ``balance`` (with ``partition_by``) rebalances rows by the partition
+    columns first.  Otherwise every write task opens a file in every partition
+    value it meets, which at scale is tasks times partitions small files;
+    rebalanced, adaptive execution sizes the files and splits a partition value
+    that holds a large share of the rows over several tasks.
     """
     if compression is not None and compression not in PARQUET_CODECS:
         raise ValueError(f"unsupported Parquet codec {compression!r}")
     if files is not None:
         df = df.repartition(files)
+    elif balance and partition_by:
+        df = df.hint("rebalance", *partition_by)
     opts = {}
     if compression is not None:
         opts["compression"] = compression
