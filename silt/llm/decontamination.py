@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silt.llm.tables import texts as small_batches
 from silt.llm.words import IS_MARK, Hasher, find_words, slices
 from silt.sources.tables import read_table
 
@@ -26,7 +27,7 @@ STEP_WORDS = 8
 SKETCH_STEPS = 4
 DIMENSIONS, SKETCH = 48, 64
 MIN_ITEM_WORDS = 8
-CLOSE = 0.5
+CLOSE = 0.45
 # A passage that holds less than this share of an item's weight can't be a leak of it.
 HELD = 0.5
 # Shares of an item's words that recur in order: enough alone, or enough with the answer's words.
@@ -113,7 +114,7 @@ def latent_space(docs: DataFrame, benchmark: Benchmark, seed: int = 5) -> Space:
         yield pa.RecordBatch.from_pydict({
             "term": np.arange(count + 1), "seen": np.append(seen, passages), "row": [*total.tolist(), [0.0] * SKETCH]})
 
-    sketched = (docs.select(F.lower("text").alias("text")).mapInArrow(sketch, "term long, seen double, row array<double>").groupBy("term")
+    sketched = (small_batches(docs, F.lower("text").alias("text")).mapInArrow(sketch, "term long, seen double, row array<double>").groupBy("term")
                 .agg(F.sum("seen"), *[F.sum(F.col("row")[k]) for k in range(SKETCH)]).orderBy("term").toPandas().to_numpy())
     seen, product = sketched[:-1, 1], sketched[:-1, 2:]
     weight = np.log((1 + sketched[-1, 1]) / (1 + seen)) + 0.1
@@ -173,14 +174,29 @@ def text_leaks(texts: pa.Array, space: Space, hasher: Hasher) -> Iterator[tuple[
     words = find_words(texts, IS_MARK)
     term = known_words(hasher(words), space.benchmark.vocabulary)
     place, starts = steps(words.bounds, words.rows)
-    each = sums(space.terms[term[term >= 0]], place[term >= 0], starts[-1])
-    before = np.concatenate((np.zeros((1, each.shape[1])), np.cumsum(each, axis=0, dtype=np.float64)))
+    known = np.flatnonzero(term >= 0)
     row_of = np.repeat(np.arange(len(texts)), np.diff(starts))
-    first, found = np.arange(len(each)), set()
+    first, found = np.arange(starts[-1]), set()
+
+    # Few passages hold enough of any item's words to matter, and only their words are placed.
+    weight = np.concatenate(([0], np.cumsum(np.bincount(place[known], space.terms[term[known], -1], starts[-1]))))
+    wanted, marks = {}, np.zeros(starts[-1] + 1, np.int64)
+    for length, (_, _, weights) in space.items.items():
+        end = np.minimum(first + length, starts[row_of + 1])
+        chosen = np.flatnonzero(weight[end] - weight[first] >= HELD * weights.min())
+        wanted[length] = chosen, end[chosen]
+        np.add.at(marks, chosen, 1)
+        np.add.at(marks, end[chosen], -1)
+    known = known[np.cumsum(marks)[place[known]] > 0]
+    each = sums(space.terms[term[known]], place[known], starts[-1])
+    before = np.concatenate((np.zeros((1, each.shape[1])), np.cumsum(each, axis=0, dtype=np.float64)))
+
     for length, (items, directions, weights) in space.items.items():
-        passages = (before[np.minimum(first + length, starts[row_of + 1])] - before[first]).astype(np.float32)
+        chosen, end = wanted[length]
+        passages = (before[end] - before[chosen]).astype(np.float32)
         close, which = np.nonzero(unit(passages[:, :-1]) @ directions.T >= CLOSE)
         heavy = passages[close, -1] >= HELD * weights[which]
+        close = chosen[close]
         for step, item in zip(close[heavy].tolist(), items[which[heavy]].tolist()):
             row = int(row_of[step])
             if (row, item) not in found:

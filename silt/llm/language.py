@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from silt.llm.tables import texts as small_batches
 from silt.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -81,7 +82,7 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
                     {"lang": [lang] * len(total), "gram": list(total), "n": list(total.values())})
 
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    rows = (labelled.select("lang", "text").dropna()
+    rows = (small_batches(labelled, "lang", "text").dropna()
             .mapInArrow(count, "lang string, gram long, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
             .withColumn("place", F.row_number().over(order) - 1).where(F.col("place") < size)

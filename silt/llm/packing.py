@@ -26,6 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from silt.llm.tables import texts
 from silt.session import fresh_dir
 from silt.sources.tables import read_table
 
@@ -114,7 +115,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
                     [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()])],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, PIECES)
+    return texts(docs, F.col("doc_id").cast("long"), "text").mapInArrow(encode, PIECES)
 
 
 def plan_best_fit(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, ...]]:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silt.llm.tables import texts
 from silt.llm.words import Hasher, Words, find_words, slices
 from silt.sources.tables import read_table
 
@@ -138,7 +139,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> AttentionModel:
                 rows = [found.features[start:end][::-(-(end - start) // TRAIN_PASSAGES)].tobytes() for start, end in zip(found.starts, ends)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(rows, pa.binary())], names=["quality", "features"])
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
+    rows = (texts(docs, "doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
             .mapInArrow(encode, "quality int, features binary").toPandas())
     model = AttentionModel()
     if len(rows):
@@ -163,7 +164,7 @@ def quality_scores(docs: DataFrame, model: AttentionModel) -> DataFrame:
                 found = model.forward(*passages(words, hasher(words)))["score"]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found)], names=["doc_id", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    return texts(docs, F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

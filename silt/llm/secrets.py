@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silt.llm.tables import texts
 from silt.sources.tables import read_table
 
 # In the order in which spans with one start are listed.
@@ -49,9 +50,9 @@ def code_dictionary() -> bytes:
     """A zstandard dictionary trained on text and names put together from the words of ``CODE``."""
     pick = random.Random(7)
     words = re.findall(rb"[A-Za-z0-9_./:-]{3,}", CODE)
-    texts = [b" ".join(pick.sample(words, 12)) for _ in range(400)]
+    lines = [b" ".join(pick.sample(words, 12)) for _ in range(400)]
     names = [pick.choice([b"_", b"-", b"/", b""]).join(pick.sample(words, 3)) for _ in range(2000)]
-    return zstandard.train_dictionary(DICTIONARY_BYTES, texts + names, level=19).as_bytes()
+    return zstandard.train_dictionary(DICTIONARY_BYTES, lines + names, level=19).as_bytes()
 
 
 def known_forms(text: str) -> Iterator[tuple[str, int, int]]:
@@ -95,7 +96,7 @@ def secret_spans(text: Column, dictionary: bytes | None = None) -> Column:
     dictionary = dictionary or code_dictionary()
 
     @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
-    def scan(texts: pd.Series) -> pd.Series:
+    def scan(column: pd.Series) -> pd.Series:
         novelty = Novelty(dictionary)
 
         def spans(text: str | None) -> list[dict]:
@@ -105,7 +106,7 @@ def secret_spans(text: Column, dictionary: bytes | None = None) -> Column:
             found.sort(key=lambda span: (span[1], KINDS.index(span[0])))
             return [{"kind": kind, "start": start, "end": end} for kind, start, end in found]
 
-        return pd.Series([spans(text) for text in texts], dtype=object)
+        return pd.Series([spans(text) for text in column], dtype=object)
 
     return scan(text)
 
@@ -116,7 +117,7 @@ def listed(spans: Column) -> Column:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by known form, all spans, and a checksum of the known ones."""
-    docs = read_table(spark, folder, "documents").select("doc_id", secret_spans(F.col("text")).alias("found"))
+    docs = texts(read_table(spark, folder, "documents"), "doc_id", secret_spans(F.col("text")).alias("found"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda span: span.kind == kind)).cast("long")

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silt.session import fresh_dir
 
 
+# Rows that a Python step gets at once.  Texts can be long, and batches are held several times over.
+TEXTS_AT_ONCE = 1000
+
+
+def texts(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """The columns that a Python step reads, to arrive in small batches."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+    return docs.select(*columns)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
