@@ -16,7 +16,7 @@ from silt.llm.tables import saved
 from silt.operators.lookup import maybe_broadcast
 from silt.sources.tables import read_table
 
-LEADING_TOKENS = 3
+LEADING_TOKENS = 2
 # Shorter lines recur by chance.
 MIN_TOKENS = 4
 # Runs that may vary: each of so many equal parts of what follows the leading tokens.
