@@ -6,7 +6,7 @@ Subpackages:
 * ``functions`` -- column expressions: exact epoch conversions, normalisation, fingerprints,
   declared schemas.
 * ``operators`` -- reusable DataFrame operators: lookups, deduplication, merges, table
-  history, physical layout, named caches.
+  history, physical layout.
 * ``plans`` -- the lake's reports and jobs, each a function of (spark, lake folder).
 * ``streaming`` -- file and message streams, windowed counts, the bronze/silver/gold pipeline.
 """

@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from silt.operators.lookup import maybe_broadcast
 from silt.operators.merge import merge
+from silt.session import fresh_dir
 from silt.sources.files import filesystem, write_parquet
 
 VERSION, OPERATION, LOADED_AT = "_version", "_operation", "_loaded_at"
@@ -68,8 +69,9 @@ def _append(df: DataFrame, path: str, version: int, operation: str,
 
 
 def _check_new_version(spark: SparkSession, path: str, version: int) -> None:
-    if any(v == version for v, _ in list_versions(spark, path)):
-        raise HistoryError(f"version {version} already exists")
+    latest = max((v for v, _ in list_versions(spark, path)), default=None)
+    if latest is not None and version <= latest:
+        raise HistoryError(f"version {version} isn't after version {latest}")
 
 
 def record_overwrite(spark: SparkSession, path: str, df: DataFrame, version: int,
@@ -111,7 +113,10 @@ def as_of(spark: SparkSession, path: str, version: int, keys: Sequence[str],
     last = (rows.where(F.col(OPERATION) == "merge")
             .groupBy(*keys).agg(F.max(VERSION).alias("_last"))
             .where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])))
-    last = maybe_broadcast(last)
+    # A merge load is small beside the history whose size the optimizer goes by: write its keys to know.
+    keys_path = fresh_dir(spark, "merged-keys")
+    last.write.parquet(keys_path)
+    last = maybe_broadcast(spark.read.schema(last.schema).parquet(keys_path))
     joined = rows.join(last, list(keys), "left")
     kept = joined.where(F.col("_last").isNull() | (F.col(VERSION) == F.col("_last")))
     return kept.select(*data_schema.fieldNames())
@@ -136,6 +141,8 @@ def retain(spark: SparkSession, path: str, new_path: str, cutoff: int, keys: Seq
     shorter than ``min_retention`` is refused unless ``override`` is set.
     Nothing is deleted: the old location stays as it was.
     """
+    if list_versions(spark, new_path):
+        raise HistoryError(f"{new_path} already holds a history")
     hist = read_history(spark, path, data_schema)
     micros = (hist.where(F.col(VERSION) == cutoff)
               .agg(F.unix_micros(F.max(LOADED_AT))).first()[0])
@@ -158,7 +165,8 @@ def quantity_diff(before: DataFrame, after: DataFrame, key: str, measure: str) -
     """
     a = before.groupBy(key).agg(F.sum(measure).alias("_a"))
     b = after.groupBy(key).agg(F.sum(measure).alias("_b"))
-    j = a.join(b, key, "full")
+    b = b.withColumnRenamed(key, "_key")
+    j = a.join(b, a[key].eqNullSafe(b["_key"]), "full").withColumn(key, F.coalesce(key, "_key"))
     v0 = F.coalesce("_a", F.lit(0)).cast("bigint")
     v1 = F.coalesce("_b", F.lit(0)).cast("bigint")
     return j.select(key, v0.alias(f"{measure.lower()}_v0"), v1.alias(f"{measure.lower()}_v1"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from silt.functions import times
 from silt.operators.lookup import estimated_bytes
+from silt.operators.lookup import maybe_broadcast
 from silt.sources.files import read_json_lines, write_parquet
 
 DEVICE_COLUMNS = ["time", "action", "file_no", "date", "deviceId"]
@@ -84,25 +85,19 @@ def cluster_by_column(df: DataFrame, path: str, partition_by: Sequence[str], col
                       ranges: int | None = None) -> None:
     """Rewrite so each file holds a narrow, sorted range of ``column`` per partition.
 
-    Range partitioning on (partition columns, column) sends each value to one
-    task; sorting within tasks makes every file's rows ordered, so files of one
-    partition cover disjoint value ranges.
+    Rows are range-partitioned on (partition columns, column) and sorted within
+    tasks, so files of one partition cover value ranges that at most meet at
+    their ends.  A hash of the row comes last in the ranges: a value with very
+    many rows spreads over several files that hold it alone.
     """
     if column in partition_by:
         raise ValueError("cannot cluster on a partition column")
     n = ranges or range_count(df)
     keys = [*partition_by, column]
-    clustered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    clustered = df.repartitionByRange(n, *keys, F.xxhash64(*df.columns)).sortWithinPartitions(*keys)
     write_parquet(clustered, path, partition_by=list(partition_by))
 
 
-def _scaled_bits(c: Column, lo: Column, hi: Column, bits: int) -> Column:
-    """Map a numeric column linearly onto 0 .. 2**bits - 1."""
-    top = (1 << bits) - 1
-    span = F.greatest(hi - lo, F.lit(1))
-    return F.least(((c - lo) * top / span).cast("bigint"), F.lit(top))
-
-
 def z_value(cols: Sequence[Column], bits: int = 10) -> Column:
     """Interleave the low ``bits`` bits of non-negative integer columns (Morton order)."""
     terms = []
@@ -114,22 +109,28 @@ def z_value(cols: Sequence[Column], bits: int = 10) -> Column:
 
 
 def cluster_zorder(df: DataFrame, path: str, partition_by: Sequence[str],
-                   columns: Sequence[str], ranges: int | None = None, bits: int = 10) -> None:
+                   columns: Sequence[str], ranges: int | None = None, bits: int = 6) -> None:
     """Rewrite clustered on several columns at once along a Z-order curve.
 
-    Each column is scaled onto ``bits`` bits from its global minimum and
-    maximum (one small aggregate), the bits are interleaved, and the rows are
-    range-partitioned and sorted on the interleaved value, so lookups on any of
-    the columns can skip files by their min/max statistics.
+    Each column is replaced by its quantile among ``2 ** bits`` within its
+    partition, so a partition's rows spread evenly over the curve whatever the
+    values' span or outliers.  The quantiles' bits are interleaved, and the rows
+    are range-partitioned and sorted on the result, so lookups on any of the
+    columns can skip files by their min/max statistics.
     """
-    bounds = df.agg(*[F.min(c).alias(f"lo_{c}") for c in columns],
-                    *[F.max(c).alias(f"hi_{c}") for c in columns]).first()
-    scaled = [_scaled_bits(F.col(c), F.lit(bounds[f"lo_{c}"]), F.lit(bounds[f"hi_{c}"]), bits)
-              for c in columns]
-    n = ranges or range_count(df)
-    with_z = df.withColumn("_z", z_value(scaled, bits))
+    steps = [k / (1 << bits) for k in range(1, 1 << bits)]
+    cuts = df.groupBy(*[F.col(c).alias(f"_by_{c}") for c in partition_by]).agg(
+        *[F.percentile_approx(c, steps).alias(f"_cuts_{c}") for c in columns])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in partition_by])
+
+    def place(column: str) -> Column:
+        return F.coalesce(F.size(F.filter(f"_cuts_{column}", lambda cut: cut < F.col(column))), F.lit(0))
+
+    with_z = (df.join(maybe_broadcast(cuts), same, "left").withColumn("_z", z_value([place(c) for c in columns], bits))
+              .select(*df.columns, "_z"))
     keys = [*partition_by, "_z"]
-    out = with_z.repartitionByRange(n, *keys).sortWithinPartitions(*keys).drop("_z")
+    n = ranges or range_count(df)
+    out = with_z.repartitionByRange(n, *keys, F.xxhash64(*df.columns)).sortWithinPartitions(*keys).drop("_z")
     write_parquet(out, path, partition_by=list(partition_by))
 
 

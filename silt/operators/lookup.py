@@ -30,9 +30,11 @@ TINY_ESTIMATE = 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` in bytes, when the session exposes it."""
+    """The optimizer's size estimate of ``df`` in bytes; none for inputs whose size it doesn't know."""
     try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        unknown = int(str(df._jdf.sparkSession().sessionState().conf().defaultSizeInBytes()))
+        return size if size < unknown else None
     except Exception:
         return None
 

@@ -106,15 +106,17 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str], *,
     tgt = _prefixed(target, _T)
     src = _prefixed(source, _S).withColumn("_s_hit", F.lit(True))
     src_keys = _prefixed(source.select(*keys), _S)
-    if max_broadcast_rows > 0 and is_small(source, max_broadcast_rows):
+    small = max_broadcast_rows > 0 and is_small(source, max_broadcast_rows)
+    if small:
         src, src_keys = F.broadcast(src), F.broadcast(src_keys)
     cond = _key_condition(keys, null_safe)
     matched = F.col("_s_hit").isNotNull()
     if condition is not None:
         matched = matched & F.coalesce(condition, F.lit(False))
 
+    # Null keys match nothing and would all be shuffled to one task; a broadcast join shuffles none.
     bypass = None
-    if not null_safe:
+    if not null_safe and not small:
         null_key = _any_null([t(k) for k in keys])
         bypass = tgt.where(null_key).select(*[t(c).alias(c) for c in cols])
         tgt = tgt.where(~null_key)
@@ -142,9 +144,9 @@ def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, on:
 
     The touched partitions are those holding target rows whose key the batch
     matches, plus those the batch's rows belong to (an update may move a row
-    to another partition).  Only they are read, merged and written back, with
-    dynamic partition overwrite, so the cost follows the batch rather than the
-    table.  Partition values are collected to the driver: their number is
+    to another partition).  The keys of the whole table are scanned to find them;
+    only they are read in full, merged and written back, with dynamic partition
+    overwrite.  Partition values are collected to the driver: their number is
     bounded by the table's partition count, never by its rows.
 
     ``table`` names a catalog table over ``path``; it is used to empty a
@@ -168,18 +170,19 @@ def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, on:
     stage = f"{path.rstrip('/')}.stage-{uuid.uuid4().hex[:12]}"
     merged.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(stage)
     staged = spark.read.schema(schema).parquet(stage)
+    kept = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    emptied = [p for p in parts if p not in kept]
+    if emptied and table is None:
+        delete_path(spark, stage)
+        raise ValueError(f"partitions {emptied} would become empty; pass the catalog table name")
     (staged.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
-    kept = {r[0] for r in staged.select(partition_col).distinct().collect()}
-    emptied = [p for p in values if p not in kept]
     if emptied:
-        if table is None:
-            raise ValueError(f"partitions {emptied} became empty; pass the catalog table name")
         empty = staged.limit(0).drop(partition_col)
         empty.createOrReplaceTempView("_silt_empty_rows")
         for value in emptied:
-            literal = str(value).replace("'", "\\'")
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_col} = '{literal}') "
+            literal = "NULL" if value is None else "'" + str(value).replace("'", "\\'") + "'"
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_col} = {literal}) "
                       f"SELECT * FROM _silt_empty_rows")
         spark.catalog.dropTempView("_silt_empty_rows")
     delete_path(spark, stage)

@@ -14,7 +14,7 @@ small aggregated result afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silt.functions import times
@@ -112,7 +112,7 @@ def activity_null_nan_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def activity_dedup_redelivered(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per event id: redelivered copies are identical, keep one."""
     ev = read_table(spark, base_dir, "activity_events")
-    return ev.dropDuplicates(["id"]).select(*ev.columns)
+    return ev.distinct()
 
 
 def user_activity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -298,3 +298,24 @@ SELECT CAST(make_timestamp(Creation_Time // 1000) AS DATE) AS day, Model,
        CAST(floor(max(Arrival_Time - Creation_Time // 1000000) / 1000) AS BIGINT) AS max_delay_s
 FROM activity_events GROUP BY 1, 2
 """
+
+
+def activity_sessions(spark: SparkSession, base_dir: str, pause: str = "30 minutes") -> DataFrame:
+    """Sessions of each user: a new one starts after more than ``pause`` without an event."""
+    own = Window.partitionBy("User").orderBy("at", "id")
+    events = (read_table(spark, base_dir, "activity_events").select("id", "User", "gt", F.expr(
+        "timestamp_micros(Creation_Time div 1000)").alias("at")).distinct())
+    starts = F.coalesce(F.col("at") > F.lag("at").over(own) + F.expr(f"INTERVAL {pause}"), F.lit(True))
+    return (events.withColumn("session", F.sum(starts.cast("int")).over(own)).groupBy("User", "session")
+            .agg(F.min("at").alias("session_start"), F.max("at").alias("session_end"), F.count("*").alias("events"),
+                 F.countDistinct("gt").alias("kinds")).drop("session"))
+
+
+ACTIVITY_SESSIONS_SQL = """
+WITH events AS (SELECT DISTINCT id, "User", gt, make_timestamp(Creation_Time // 1000) AS moment FROM activity_events),
+marked AS (SELECT *, CASE WHEN moment <= lag(moment) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+           FROM events WINDOW w AS (PARTITION BY "User" ORDER BY moment, id)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY "User" ORDER BY moment, id) AS session FROM marked)
+SELECT "User", timezone('UTC', min(moment)) AS session_start, timezone('UTC', max(moment)) AS session_end, count(*) AS events, count(DISTINCT gt) AS kinds
+FROM numbered GROUP BY "User", session
+"""

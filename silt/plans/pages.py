@@ -8,7 +8,7 @@ than as separate scans joined together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silt.functions import times
@@ -300,3 +300,17 @@ SELECT site, total, CASE WHEN c > 0 THEN total / c END AS mean,
        CASE WHEN c > 0 THEN format('{:,.2f}', total / c) END AS mean_text
 FROM t
 """
+
+
+def page_counts_sorted_partitions(spark: SparkSession, base_dir: str, partitions: int = 8) -> DataFrame:
+    """Rank page counts by requests within each of ``partitions``, with each partition's ends.
+
+    Sorting within partitions needs no shuffle of its own, but gives no ranking of the whole table:
+    the first requests differ from partition to partition.
+    """
+    place = F.pmod(F.xxhash64("project", "article", F.monotonically_increasing_id()), F.lit(partitions)).cast("int")
+    counts = read_table(spark, base_dir, "page_counts").withColumn("partition_id", place)
+    own = Window.partitionBy("partition_id")
+    ranked = own.orderBy(F.desc("requests"))
+    return counts.select("partition_id", F.row_number().over(ranked).cast("long").alias("position"), "project", "article", "requests",
+                         "bytes_served", F.max("requests").over(own).alias("first_requests"), F.min("requests").over(own).alias("last_requests"))

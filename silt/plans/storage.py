@@ -66,3 +66,20 @@ COUNTRY_CODES_SQL = "SELECT * FROM country_codes"
 RETAIL_ROWS_BY_COUNTRY_SQL = """
 SELECT Country, CAST(count(*) AS BIGINT) AS rows FROM retail_lines GROUP BY Country
 """
+
+
+def run_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log every job run with its time, to the second, and its caller; report the runs per caller."""
+    log = fresh_dir(spark, "job-log")
+    runs = read_table(spark, base_dir, "job_runs")
+    (runs.select(F.date_trunc("second", "started").alias("at"), F.coalesce("caller", F.lit("notebook")).alias("caller"))
+     .write.mode("append").parquet(log))
+    return spark.read.parquet(log).groupBy("caller").agg(
+        F.count("*").alias("runs"), F.min("at").alias("first_run"), F.max("at").alias("last_run"))
+
+
+RUN_LOG_SQL = """
+SELECT coalesce(caller, 'notebook') AS caller, count(*) AS runs, min(date_trunc('second', started)) AS first_run,
+       max(date_trunc('second', started)) AS last_run
+FROM job_runs GROUP BY 1
+"""

@@ -90,24 +90,22 @@ def start_gold(spark: SparkSession, tiers: Tiers, available_now: bool = True,
 
 
 def run_pipeline(spark: SparkSession, landing: str, country_codes: DataFrame, tiers: Tiers,
-                 with_backfill: bool = False, files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int = 1) -> DataFrame:
     """Process every landed file through bronze, silver and gold; return gold.
 
     Each tier runs as an available-now query: it takes everything new since its
     checkpoint and stops, so calling this again after more files land (or a
     backfill load) continues exactly where the last run ended.
     """
-    if with_backfill:
-        ensure_folder(spark, tiers.backfill)
+    ensure_folder(spark, tiers.backfill)
     run_to_completion(start_bronze(spark, landing, tiers, files_per_trigger=files_per_trigger))
-    run_to_completion(start_silver(spark, tiers, country_codes, with_backfill))
+    run_to_completion(start_silver(spark, tiers, country_codes, with_backfill=True))
     run_to_completion(start_gold(spark, tiers))
     return spark.read.parquet(tiers.gold)
 
 
 def start_pipeline(spark: SparkSession, landing: str, country_codes: DataFrame, tiers: Tiers,
-                   interval: str = "1 minute", with_backfill: bool = True,
-                   files_per_trigger: int = 1) -> list[StreamingQuery]:
+                   interval: str = "1 minute", files_per_trigger: int = 1) -> list[StreamingQuery]:
     """Start bronze, silver and gold as continuously running queries.
 
     Each query triggers on the given processing-time interval.  Backfill loads
@@ -115,13 +113,12 @@ def start_pipeline(spark: SparkSession, landing: str, country_codes: DataFrame,
     the next triggers.  Returns the queries (bronze, silver, gold); stop them
     with ``StreamingQuery.stop``.
     """
-    if with_backfill:
-        ensure_folder(spark, tiers.backfill)
+    ensure_folder(spark, tiers.backfill)
     raw = json_file_stream(spark, landing, files_per_trigger=files_per_trigger)
     bronze = append_to_parquet(raw, tiers.bronze, tiers.checkpoint("bronze"), "bronze",
                                available_now=False, interval=interval)
     ensure_folder(spark, tiers.bronze)
-    silver = start_silver(spark, tiers, country_codes, with_backfill, available_now=False,
+    silver = start_silver(spark, tiers, country_codes, with_backfill=True, available_now=False,
                           interval=interval)
     ensure_folder(spark, tiers.silver)
     gold = start_gold(spark, tiers, available_now=False, interval=interval)

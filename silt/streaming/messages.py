@@ -13,16 +13,18 @@ the rate limit is the file source's files-per-trigger setting.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from silt.functions.schemas import BODY_SCHEMA, ENVELOPE_SCHEMA
-from silt.streaming.sinks import append_to_parquet
+from silt.session import fresh_dir
+from silt.sources.tables import table_path
+from silt.streaming.sinks import append_to_parquet, run_to_completion
 
-_CORRUPT = "_corrupt_record"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-                "allowNonNumericNumbers": "true"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 
 
 def body_text(body: Column) -> Column:
@@ -30,15 +32,25 @@ def body_text(body: Column) -> Column:
     return F.when(F.is_valid_utf8(body.cast("string")), body.cast("string"))
 
 
+def is_one_object(text: Column) -> Column:
+    """True for text that is exactly one JSON object, with nothing but white space around it.
+
+    The reader alone takes the first value of a text and forgives quotes and what follows.  Put into
+    an array before a second element, one value makes two elements and anything else doesn't.
+    """
+    array = F.concat(F.lit("["), text, F.lit(",0]"))
+    return F.coalesce(text.rlike(r"(?s)^[ \t\r\n]*[{].*[}][ \t\r\n]*$") & (F.json_array_length(array) == 2)
+                      & F.try_parse_json(text).isNotNull(), F.lit(False))
+
+
 def decode_body(body: Column, schema: StructType = BODY_SCHEMA) -> tuple[Column, Column]:
-    """(decoded struct or null, is_object flag) for a binary JSON body."""
-    with_corrupt = StructType([*schema.fields]).add(_CORRUPT, "string")
+    """(decoded struct or null, is_object flag) for a binary JSON body.
+
+    A field of another type than the schema's is null by itself.
+    """
     text = body_text(body)
-    parsed = F.from_json(text, with_corrupt, JSON_OPTIONS)
-    ok = (text.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
-          & F.ltrim(text).startswith("{"))
-    struct = F.when(ok, F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))
-    return struct, F.coalesce(ok, F.lit(False))
+    ok = is_one_object(text)
+    return F.when(ok, F.from_json(text, schema, JSON_OPTIONS)), ok
 
 
 def decode_messages(envelopes: DataFrame, schema: StructType = BODY_SCHEMA) -> DataFrame:
@@ -120,3 +132,38 @@ def publish_stream(stream: DataFrame, sink: str, checkpoint: str, name: str = "p
                    available_now: bool = True):
     """Publish every row of a stream as a binary JSON message body to a Parquet sink."""
     return append_to_parquet(encode_rows(stream), sink, checkpoint, name, available_now)
+
+
+def in_span(envelopes: DataFrame, column: str, first, last) -> DataFrame:
+    """Messages whose ``column`` (a time or a sequence number) is from ``first`` to ``last``, both included."""
+    return envelopes.where(F.col(column).between(F.lit(first), F.lit(last)))
+
+
+def replay_span(spark: SparkSession, landing: str, span: str, column: str, first, last, root: str) -> DataFrame:
+    """Replay the stored messages of one span as a stream that ends by itself, unchanged and named ``span``."""
+    stream = in_span(envelope_stream(spark, landing), column, first, last)
+    run_to_completion(append_to_parquet(stream.select(F.lit(span).alias("span"), "*"), f"{root}/table", f"{root}/_checkpoint", span))
+    return spark.read.parquet(f"{root}/table")
+
+
+TIME_SPAN = (dt.datetime(2026, 3, 9, 6, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 10, 6, tzinfo=dt.timezone.utc))
+SEQUENCE_SPAN = (20, 199)
+
+
+def message_replay_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay one day of messages by time, and a run of messages by sequence number in every partition."""
+    # A pattern, since a stream's plain path must be a folder and a table may be one file.
+    landing = table_path(base_dir, "activity_message[s]")
+    by_time = replay_span(spark, landing, "time", "enqueuedTime", *TIME_SPAN, fresh_dir(spark, "replay-time"))
+    by_number = replay_span(spark, landing, "sequence", "sequenceNumber", *SEQUENCE_SPAN, fresh_dir(spark, "replay-sequence"))
+    columns = ["span", "partition", "sequenceNumber", "offset", "enqueuedTime", "body"]
+    return by_time.select(columns).union(by_number.select(columns))
+
+
+MESSAGE_REPLAY_SPAN_SQL = """
+SELECT 'time' AS span, "partition", sequenceNumber, "offset", enqueuedTime, body FROM activity_messages
+WHERE enqueuedTime BETWEEN TIMESTAMPTZ '2026-03-09 06:00:00+00' AND TIMESTAMPTZ '2026-03-10 06:00:00+00'
+UNION ALL
+SELECT 'sequence', "partition", sequenceNumber, "offset", enqueuedTime, body FROM activity_messages
+WHERE sequenceNumber BETWEEN 20 AND 199
+"""

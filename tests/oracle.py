@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = ["activity_events", "activity_messages", "country_codes", "page_counts", "page_views",
           "people", "retail_lines", "retail_fixes", "customer_source", "customer_dim",
-          "action_events"]
+          "action_events", "job_runs"]
 
 
 def data_dir(sf: str) -> str:
