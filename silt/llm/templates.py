@@ -65,7 +65,7 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, max_droppe
     # Names that no column of the input can have.
     key, places = "_silt_text_key", "_silt_dropped"
     joined = (docs.withColumn(key, text_key)
-              .join(dropped.select(F.col("text_key").alias(key), F.col("dropped").alias(places)), key, "left"))
+              .join(maybe_broadcast(dropped.select(F.col("text_key").alias(key), F.col("dropped").alias(places))), key, "left"))
     split = F.split("text", "\n")
     kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), places))
     rest = F.transform(F.array(split), lambda all_lines: F.array_join(F.transform(kept, lambda at: all_lines[at]), "\n"))[0]
