@@ -15,12 +15,17 @@ def quarantine(envelopes: DataFrame, events_path: str, quarantine_path: str) ->
     """Write decodable messages to the events table and the rest, raw, to quarantine.
 
     Returns the status of every message (partition, sequenceNumber, status,
-    raw_body); the two written tables together hold every message once.
+    raw_body), read from the two written tables, which together hold every
+    message once.
     """
+    spark = envelopes.sparkSession
     good, bad = M.split_messages(envelopes)
     write_parquet(good, events_path)
     write_parquet(bad, quarantine_path)
-    return M.classify_messages(envelopes)
+    decoded = spark.read.schema(good.schema).parquet(events_path)
+    corrupt = spark.read.schema(bad.schema).parquet(quarantine_path)
+    return (decoded.selectExpr("partition", "sequenceNumber", "'ok' AS status", "CAST(NULL AS STRING) AS raw_body")
+            .union(corrupt.selectExpr("partition", "sequenceNumber", "'corrupt' AS status", "raw_body")))
 
 
 def message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
