@@ -9,6 +9,8 @@ of them together with the rare words that carry the item's answer, which survive
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -50,6 +52,8 @@ class Space(NamedTuple):
     items: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
     #: Rare words of every item, as places in ``vocabulary``.
     answers: list[np.ndarray]
+    #: Places of every item's words in it.
+    places: list[dict[int, int]]
 
 
 def load_benchmark(items: DataFrame) -> Benchmark:
@@ -133,7 +137,7 @@ def latent_space(docs: DataFrame, benchmark: Benchmark, seed: int = 5) -> Space:
         places = np.array([terms[benchmark.words[number]].sum(0) for number in numbers])
         items[length] = numbers, unit(places[:, :-1]), places[:, -1]
     answers = [np.unique(words)[np.argsort(-weight[np.unique(words)], kind="stable")[:max(3, len(words) // 4)]] for words in benchmark.words]
-    return Space(benchmark, terms, items, answers)
+    return Space(benchmark, terms, items, answers, [word_places(words) for words in benchmark.words])
 
 
 def passage_steps(words: int) -> int:
@@ -147,23 +151,34 @@ def unit(places: np.ndarray) -> np.ndarray:
     return places / np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
 
 
-def common_in_order(item: np.ndarray, words: np.ndarray) -> int:
-    """Length of the longest common subsequence, with the item's places as bits of one number."""
-    masks: dict[int, int] = {}
+def word_places(item: np.ndarray) -> dict[int, int]:
+    """The places of every word in an item, as bits of one number."""
+    places: dict[int, int] = {}
     for place, word in enumerate(item.tolist()):
-        masks[word] = masks.get(word, 0) | 1 << place
-    full = (1 << len(item)) - 1
-    row = full
-    for word in words.tolist():
-        if hit := row & masks.get(word, 0):
-            row = (row + hit | row - hit) & full
-    return len(item) - row.bit_count()
+        places[word] = places.get(word, 0) | 1 << place
+    return places
+
+
+def common_in_order(length: int, hits: list[int]) -> int:
+    """Length of the longest common subsequence of an item and a text.
+
+    ``hits`` has the item's places of each word of the text, without words that the item lacks.
+    """
+    row = full = (1 << length) - 1
+    for places in hits:
+        hit = row & places
+        row = (row + hit | row - hit) & full
+    return length - row.bit_count()
 
 
 def recurring_share(near: np.ndarray, item: int, space: Space) -> float:
     """The share of an item's words that recur in order; 0 when that doesn't make a leak."""
-    words, near = space.benchmark.words[item], near[near >= 0]
-    share = common_in_order(words, near) / len(words)
+    places, length = space.places[item], len(space.benchmark.words[item])
+    hits = [places[word] for word in near.tolist() if word in places]
+    # no more words can recur in order than recur at all
+    if functools.reduce(operator.or_, hits, 0).bit_count() / length < PARAPHRASED:
+        return 0.0
+    share = common_in_order(length, hits) / length
     if share >= COPIED or share >= PARAPHRASED and np.isin(space.answers[item], near).mean() >= ANSWERED:
         return share
     return 0.0
