@@ -20,8 +20,13 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a single letter."""
-    profiles = language.learn_profiles(docs)
+    """Drop documents whose language can't be told: those without a single letter.
+
+    Where no document is labelled there is no language to compare with, and all texts with a letter stay.
+    """
+    profiles = language.learn_profiles(docs) if "lang" in docs.columns else None
+    if not profiles or not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.language_of(F.col("text"), profiles)["lang_pred"] != language.UNDETERMINED)
 
 
