@@ -22,8 +22,8 @@ MIN_TOKENS = 4
 # Runs that may vary: each of so many equal parts of what follows the leading tokens.
 VARIABLE_RUNS = 3
 MIN_TEXTS = 3
-# A text that would lose more than this share is a copy as a whole, not a text with boilerplate.
-MAX_DROPPED = 0.5
+# A text of which more than this share recurs elsewhere counts as a copy.
+COPIED = 0.75
 
 
 def template_keys(line: Column) -> Column:
@@ -44,22 +44,47 @@ def template_keys(line: Column) -> Column:
     return F.transform(F.array(tokens), keys)[0]
 
 
-def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, max_dropped: float = MAX_DROPPED) -> DataFrame:
+def with_sources(hits: DataFrame) -> DataFrame:
+    """Add to each row the ``source`` that its text counts as: itself or, for a copy, the text that it shares most with.
+
+    A copy is a text most of which recurs elsewhere.  Near copies share one source, and so does an
+    excerpt with the text around it, so what only they have in common doesn't count as recurring.
+    """
+    lines = hits.select("text_key", "place", "size", "total").distinct()
+    copies = saved(lines.groupBy("text_key").agg((F.sum("size") > COPIED * F.first("total")).alias("copy"))
+                   .where("copy"), "copies")
+    marked = saved(hits.join(maybe_broadcast(copies), "text_key", "left").withColumn("copy", F.col("copy").isNotNull()), "marked")
+    # texts of their own come before copies
+    homes = marked.groupBy("template").agg(F.min(F.struct("copy", "text_key")).alias("home")).select("template", "home.text_key")
+    homes = saved(homes.withColumnRenamed("text_key", "home"), "homes")
+    shared = (marked.where("copy").join(maybe_broadcast(homes), "template")
+              .groupBy("text_key", "home").agg(F.sum("size").alias("size")))
+    sources = saved(shared.groupBy("text_key").agg(F.max(F.struct("size", "home")).alias("most"))
+                    .select("text_key", F.col("most.home").alias("source")), "sources")
+    return marked.join(maybe_broadcast(sources), "text_key", "left").withColumn("source", F.coalesce("source", "text_key"))
+
+
+def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """Drop from ``text`` the lines whose template recurs in at least ``min_texts`` different texts.
 
-    Exact copies count as one text.  A text of which more than ``max_dropped`` would go stays as it
-    is: such a text is a copy of others, which is for document-level deduplication to settle.
+    Exact and near copies count as one text.  Lines that recur go from every text, copies included;
+    only a text that has nothing else stays as it is.
     Keeps all rows and columns, in which only ``text`` can change; null and empty texts stay, lines
     of under four words stay, and an empty table gives an empty result.
     """
     text_key = F.xxhash64("text")
-    masked = F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n")
-    lines = (docs.where("text IS NOT NULL").select(text_key.alias("text_key"), F.posexplode(masked).alias("place", "line"))
-             .select("text_key", "place", F.explode(template_keys(F.col("line"))).alias("template")))
-    lines = saved(lines.distinct(), "lines")
-    recurring = saved(lines.select("template", "text_key").distinct().groupBy("template").count()
+    masked = F.regexp_replace("text", "[0-9]+", "0")
+    lines = (docs.where("text IS NOT NULL")
+             .select(text_key.alias("text_key"), masked.alias("masked"))
+             .select("text_key", F.length("masked").alias("total"), F.posexplode(F.split("masked", "\n")).alias("place", "line"))
+             .select("text_key", "total", "place", F.length("line").alias("size"), F.explode(template_keys(F.col("line"))).alias("template")))
+    lines = saved(lines, "lines")
+    repeated = saved(lines.select("template", "text_key").distinct().groupBy("template").count()
+                     .where(F.col("count") >= min_texts).select("template"), "repeated")
+    hits = saved(with_sources(saved(lines.join(maybe_broadcast(repeated), "template").distinct(), "hits")), "hits")
+    recurring = saved(hits.select("template", "source").distinct().groupBy("template").count()
                       .where(F.col("count") >= min_texts).select("template"), "recurring")
-    dropped = saved(lines.join(maybe_broadcast(recurring), "template").groupBy("text_key")
+    dropped = saved(hits.join(maybe_broadcast(recurring), "template").groupBy("text_key")
                     .agg(F.collect_set("place").alias("dropped")), "dropped")
 
     # Names that no column of the input can have.
@@ -70,9 +95,9 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, max_droppe
     kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), places))
     rest = F.transform(F.array(split), lambda all_lines: F.array_join(F.transform(kept, lambda at: all_lines[at]), "\n"))[0]
     rest = F.when(F.col(places).isNotNull(), rest)
-    return (joined.withColumn(places, rest).withColumn("text", F.when(
-        F.length(places) >= (1 - max_dropped) * F.length("text"), F.col(places)).otherwise(F.col("text")))
-        .select(*[F.col(f"`{name}`") for name in docs.columns]))
+    return (joined.withColumn(places, rest)
+            .withColumn("text", F.when(F.col(places).rlike(r"\S"), F.col(places)).otherwise(F.col("text")))
+            .select(*[F.col(f"`{name}`") for name in docs.columns]))
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
