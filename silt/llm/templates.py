@@ -9,7 +9,7 @@ dropped.  All of it is DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silt.llm.tables import saved
@@ -22,12 +22,19 @@ MIN_TOKENS = 4
 # Runs that may vary: each of so many equal parts of what follows the leading tokens.
 VARIABLE_RUNS = 3
 MIN_TEXTS = 3
+# Lines, and runs of neighbouring lines, of more words than this can't recur by chance: two texts are enough.
+LONG_WORDS = 50
+# Lines of a run are at most so many places apart, as blank lines and lines that recur elsewhere can stand between them.
+RUN_STEP = 3
 # A text of which more than this share recurs elsewhere counts as a copy.
 COPIED = 0.75
 
 
-def template_keys(line: Column) -> Column:
-    """Hashes of the templates that a line (with numbers masked) fits; none for a blank or very short line."""
+def parsed(line: Column) -> Column:
+    """Struct of a line's number of ``words`` and the hashes of the ``templates`` that it fits, with numbers masked.
+
+    A blank or very short line has no template.
+    """
     tokens = F.filter(F.split(line, r"\s+"), lambda token: token != "")
 
     def keys(token: Column) -> Column:
@@ -38,8 +45,9 @@ def template_keys(line: Column) -> Column:
             F.xxhash64(count, F.lit(part), F.slice(token, 1, cuts[part]), F.slice(token, cuts[part + 1] + 1, count + 1))
             for part in range(VARIABLE_RUNS)])
         # a short line has nothing that could vary
-        return (F.when(count < MIN_TOKENS, F.array().cast("array<bigint>"))
-                .when(count <= 2 * LEADING_TOKENS, F.array(F.xxhash64(count, token))).otherwise(found))
+        templates = (F.when(count < MIN_TOKENS, F.array().cast("array<bigint>"))
+                     .when(count <= 2 * LEADING_TOKENS, F.array(F.xxhash64(count, token))).otherwise(found))
+        return F.struct(count.alias("words"), templates.alias("templates"))
 
     return F.transform(F.array(tokens), keys)[0]
 
@@ -64,9 +72,21 @@ def with_sources(hits: DataFrame) -> DataFrame:
     return marked.join(maybe_broadcast(sources), "text_key", "left").withColumn("source", F.coalesce("source", "text_key"))
 
 
+def long_runs(hits: DataFrame, found: DataFrame) -> DataFrame:
+    """Places (``text_key``, ``place``) of the passages of over ``LONG_WORDS`` words that recur in two sources."""
+    pairs = found.where("count = 2").select("template", "one", "other")
+    lines = hits.join(maybe_broadcast(pairs), "template").select("text_key", "one", "other", "place", "words").distinct()
+    shared = Window.partitionBy("text_key", "one", "other")
+    begins = F.coalesce(F.col("place") - F.lag("place").over(shared.orderBy("place")) > RUN_STEP, F.lit(True))
+    return (lines.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(shared.orderBy("place")))
+            .groupBy("text_key", "one", "other", "run").agg(F.sum("words").alias("words"), F.collect_list("place").alias("places"))
+            .where(F.col("words") > LONG_WORDS).select("text_key", F.explode("places").alias("place")))
+
+
 def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """Drop from ``text`` the lines whose template recurs in at least ``min_texts`` different texts.
 
+    For passages of over ``LONG_WORDS`` words, in one line or several, two texts are enough.
     Exact and near copies count as one text.  Lines that recur go from every text, copies included;
     only a text that has nothing else stays as it is.
     Keeps all rows and columns, in which only ``text`` can change; null and empty texts stay, lines
@@ -77,14 +97,18 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFra
     lines = (docs.where("text IS NOT NULL")
              .select(text_key.alias("text_key"), masked.alias("masked"))
              .select("text_key", F.length("masked").alias("total"), F.posexplode(F.split("masked", "\n")).alias("place", "line"))
-             .select("text_key", "total", "place", F.length("line").alias("size"), F.explode(template_keys(F.col("line"))).alias("template")))
+             .select("text_key", "total", "place", F.length("line").alias("size"), parsed(F.col("line")).alias("parsed"))
+             .select("text_key", "total", "place", "size", "parsed.words", F.explode("parsed.templates").alias("template")))
     lines = saved(lines, "lines")
     repeated = saved(lines.select("template", "text_key").distinct().groupBy("template").count()
-                     .where(F.col("count") >= min_texts).select("template"), "repeated")
+                     .where("count >= 2").select("template"), "repeated")
     hits = saved(with_sources(saved(lines.join(maybe_broadcast(repeated), "template").distinct(), "hits")), "hits")
-    recurring = saved(hits.select("template", "source").distinct().groupBy("template").count()
-                      .where(F.col("count") >= min_texts).select("template"), "recurring")
-    dropped = saved(hits.join(maybe_broadcast(recurring), "template").groupBy("text_key")
+    found = saved(hits.select("template", "source").distinct().groupBy("template")
+                  .agg(F.count("*").alias("count"), F.min("source").alias("one"), F.max("source").alias("other"))
+                  .where("count >= 2"), "found")
+    recurring = hits.join(maybe_broadcast(found.select("template", "count")), "template").where(
+        (F.col("count") >= min_texts) | (F.col("words") > LONG_WORDS))
+    dropped = saved(recurring.select("text_key", "place").union(long_runs(hits, found)).groupBy("text_key")
                     .agg(F.collect_set("place").alias("dropped")), "dropped")
 
     # Names that no column of the input can have.
