@@ -1,14 +1,16 @@
 """Removal of recurring lines by log templates.
 
 Lines are parsed as log parsers do: a tree of fixed depth sorts them by their number of tokens and
-their leading tokens.  Within a leaf, a template holds all tokens but one run that may vary, and
-numbers count as variable everywhere, so "Posted by Ann on 3 May" and "Posted by Bob on 12 May" are
-one template.  A template that recurs in several different texts is boilerplate, and its lines are
+their leading tokens.  Within a leaf, a template holds all tokens but one or two runs that may vary,
+and numbers count as variable everywhere, so "Posted by Ann on 3 May" and "Posted by Bob on 12 June"
+are one template.  A template that recurs in several different texts is boilerplate, and its lines are
 dropped.  All of it is DataFrame functions.
 """
 
 from __future__ import annotations
 
+from itertools import combinations, pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +19,11 @@ from silt.operators.lookup import maybe_broadcast
 from silt.sources.tables import read_table
 
 LEADING_TOKENS = 2
-# Shorter lines recur by chance.
-MIN_TOKENS = 4
-# Runs that may vary: each of so many equal parts of what follows the leading tokens.
-VARIABLE_RUNS = 3
+# Runs that may vary: each of so many equal parts of what follows the leading tokens, or any two of so many.
+VARIABLE_RUNS, VARIABLE_PAIRS = 3, 4
 MIN_TEXTS = 3
+# Lines of fewer tokens, and lines that differ in two runs, can be alike by chance and must recur in more texts.
+MIN_TOKENS, LOOSE_TEXTS = 4, 10
 # Lines, and runs of neighbouring lines, of more words than this can't recur by chance: two texts are enough.
 LONG_WORDS = 50
 # Lines of a run are at most so many places apart, as blank lines and lines that recur elsewhere can stand between them.
@@ -31,25 +33,38 @@ COPIED = 0.75
 
 
 def parsed(line: Column) -> Column:
-    """Struct of a line's number of ``words`` and the hashes of the ``templates`` that it fits, with numbers masked.
+    """Struct of a line's number of ``words`` and the ``templates`` that it fits, with numbers masked.
 
-    A blank or very short line has no template.
+    A template has a hash (``template``) and is ``loose`` when lines can fit it by chance.  A short
+    line without a letter has none: numbers, rules and brackets are a text's data and form.
     """
     tokens = F.filter(F.split(line, r"\s+"), lambda token: token != "")
 
-    def keys(token: Column) -> Column:
+    def templates(token: Column) -> Column:
         count = F.size(token)
         rest = F.greatest(count - LEADING_TOKENS, F.lit(0))
-        cuts = [F.lit(LEADING_TOKENS) + F.floor(rest * part / VARIABLE_RUNS).cast("int") for part in range(VARIABLE_RUNS + 1)]
-        found = F.array(*[
-            F.xxhash64(count, F.lit(part), F.slice(token, 1, cuts[part]), F.slice(token, cuts[part + 1] + 1, count + 1))
-            for part in range(VARIABLE_RUNS)])
-        # a short line has nothing that could vary
-        templates = (F.when(count < MIN_TOKENS, F.array().cast("array<bigint>"))
-                     .when(count <= 2 * LEADING_TOKENS, F.array(F.xxhash64(count, token))).otherwise(found))
-        return F.struct(count.alias("words"), templates.alias("templates"))
 
-    return F.transform(F.array(tokens), keys)[0]
+        def cuts(parts: int) -> list[Column]:
+            return [F.lit(LEADING_TOKENS) + F.floor(rest * part / parts).cast("int") for part in range(parts + 1)]
+
+        def template(loose: bool, *parts: Column) -> Column:
+            return F.struct(F.xxhash64(count, *parts).alias("template"), F.lit(loose).alias("loose"))
+
+        runs, quarters = cuts(VARIABLE_RUNS), cuts(VARIABLE_PAIRS)
+        one = [template(False, F.lit(part), F.slice(token, 1, runs[part]), F.slice(token, runs[part + 1] + 1, count + 1))
+               for part in range(VARIABLE_RUNS)]
+        hashes = F.array(F.xxhash64(F.slice(token, 1, LEADING_TOKENS)), *[
+            F.xxhash64(F.slice(token, start + 1, end - start)) for start, end in pairwise(quarters)])
+        two = F.transform(F.array(hashes), lambda part: F.array(*[
+            template(True, F.lit(VARIABLE_RUNS + k), part[0], part[1 + a], part[1 + b])
+            for k, (a, b) in enumerate(combinations(range(VARIABLE_PAIRS), VARIABLE_PAIRS - 2))]))[0]
+        return F.struct(count.alias("words"), (
+            F.when(count < MIN_TOKENS, F.when(line.rlike(r"\p{L}"), F.array(template(True, token))))
+            # a short line has nothing that could vary
+            .when(count <= 2 * LEADING_TOKENS, F.array(template(False, token)))
+            .otherwise(F.concat(F.array(*one), two))).alias("templates"))
+
+    return F.transform(F.array(tokens), templates)[0]
 
 
 def with_sources(hits: DataFrame) -> DataFrame:
@@ -89,8 +104,9 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFra
     For passages of over ``LONG_WORDS`` words, in one line or several, two texts are enough.
     Exact and near copies count as one text.  Lines that recur go from every text, copies included;
     only a text that has nothing else stays as it is.
-    Keeps all rows and columns, in which only ``text`` can change; null and empty texts stay, lines
-    of under four words stay, and an empty table gives an empty result.
+    Lines of under four words, and lines that differ in two places, must recur in ``LOOSE_TEXTS``.
+    Keeps all rows and columns, in which only ``text`` can change; null and empty texts stay, and an
+    empty table gives an empty result.
     """
     text_key = F.xxhash64("text")
     masked = F.regexp_replace("text", "[0-9]+", "0")
@@ -98,14 +114,16 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFra
              .select(text_key.alias("text_key"), masked.alias("masked"))
              .select("text_key", F.length("masked").alias("total"), F.posexplode(F.split("masked", "\n")).alias("place", "line"))
              .select("text_key", "total", "place", F.length("line").alias("size"), parsed(F.col("line")).alias("parsed"))
-             .select("text_key", "total", "place", "size", "parsed.words", F.explode("parsed.templates").alias("template")))
+             .select("text_key", "total", "place", "size", "parsed.words", F.explode("parsed.templates").alias("found"))
+             .select("text_key", "total", "place", "size", "words", "found.*"))
     lines = saved(lines, "lines")
-    repeated = saved(lines.select("template", "text_key").distinct().groupBy("template").count()
-                     .where("count >= 2").select("template"), "repeated")
+    loose_texts = max(min_texts, LOOSE_TEXTS)
+    repeated = saved(lines.select("template", "loose", "text_key").distinct().groupBy("template", "loose").count()
+                     .where(F.col("count") >= F.when(F.col("loose"), loose_texts).otherwise(2)).select("template"), "repeated")
     hits = saved(with_sources(saved(lines.join(maybe_broadcast(repeated), "template").distinct(), "hits")), "hits")
-    found = saved(hits.select("template", "source").distinct().groupBy("template")
+    found = saved(hits.select("template", "loose", "source").distinct().groupBy("template", "loose")
                   .agg(F.count("*").alias("count"), F.min("source").alias("one"), F.max("source").alias("other"))
-                  .where("count >= 2"), "found")
+                  .where(F.col("count") >= F.when(F.col("loose"), loose_texts).otherwise(2)), "found")
     recurring = hits.join(maybe_broadcast(found.select("template", "count")), "template").where(
         (F.col("count") >= min_texts) | (F.col("words") > LONG_WORDS))
     dropped = saved(recurring.select("text_key", "place").union(long_runs(hits, found)).groupBy("text_key")
