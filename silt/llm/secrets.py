@@ -3,7 +3,8 @@
 Known forms are credential assignments, cloud access keys and long hexadecimal strings.  Other
 candidates are long unbroken strings near a word such as "key" or "bearer".  Each is compressed with
 zstandard behind the text around it and a dictionary of common code and identifiers.  What it adds
-in bytes is its novelty: names and paths add little, random strings add nearly all their entropy.
+in bytes is its novelty: names and paths add little, random strings add all their entropy, which
+depends on their alphabet and length.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import functools
 import random
 import re
+import string
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,8 +33,14 @@ MIN_ASSIGNED = 8
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 SENSITIVE = re.compile(r"passw|secret|token|key|auth|bearer|credential|private|signature|session", re.I | re.A)
 CONTEXT = 64
-# Added bytes for each character: about 1 for random strings, 0.2 to 0.85 for names, paths and words.
+# Added bytes for each character: about 1 for short random strings, 0.2 to 0.85 for names, paths and words.
 MIN_NOVELTY = 0.9
+# In long strings compression finds out which characters occur.  They must add this share of what random ones add.
+RANDOM_SHARE = 0.95
+ALPHABETS = tuple(map(frozenset, (string.digits, string.digits + "abcdef", string.digits + "ABCDEF")))
+CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+# From this length on, the share no longer depends on it.
+LONGEST = 4096
 DICTIONARY_BYTES = 8192
 CODE = b"""
 import from return function class public private static void string int long boolean const var let def self this
@@ -71,18 +79,29 @@ class Novelty:
     def __init__(self, dictionary: bytes):
         primed = zstandard.ZstdCompressionDict(dictionary)
         self.compressor = zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False)
+        self.random: dict[tuple[str, int], float] = {}
 
     def __call__(self, context: str, candidate: str) -> float:
         before = context.encode("utf-8", "replace")
         size = len(self.compressor.compress(before + candidate.encode())) - len(self.compressor.compress(before))
         return size / len(candidate)
 
+    def least(self, candidate: str) -> float:
+        """What a candidate must add for each character, by its own alphabet and length."""
+        used = frozenset(candidate)
+        alphabet = next((known for known in ALPHABETS if used <= known), None) or used.union(
+            *[letters for letters in CLASSES if not used.isdisjoint(letters)])
+        key = "".join(sorted(alphabet)), min(len(candidate), LONGEST)
+        if key not in self.random:
+            self.random[key] = self("", "".join(random.Random(7).choices(key[0], k=key[1])))
+        return min(MIN_NOVELTY, RANDOM_SHARE * self.random[key])
+
 
 def novel_strings(text: str, novelty: Novelty) -> Iterator[tuple[str, int, int]]:
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
         before, after = text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
-        if SENSITIVE.search(before) and novelty(f"{before}{after}", match[0]) >= MIN_NOVELTY:
+        if SENSITIVE.search(before) and novelty(f"{before}{after}", match[0]) >= novelty.least(match[0]):
             yield "novel", start, end
 
 
