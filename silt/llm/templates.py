@@ -32,39 +32,37 @@ RUN_STEP = 3
 COPIED = 0.75
 
 
-def parsed(line: Column) -> Column:
-    """Struct of a line's number of ``words`` and the ``templates`` that it fits, with numbers masked.
+def with_templates(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` by its number of ``words`` and each ``template`` that it fits, with numbers masked.
 
-    A template has a hash (``template``) and is ``loose`` when lines can fit it by chance.  A short
-    line without a letter has none: numbers, rules and brackets are a text's data and form.
+    A template is a hash, and ``loose`` when lines can fit it by chance.  A short line without a
+    letter has none: numbers, rules and brackets are a text's data and form.
     """
-    tokens = F.filter(F.split(line, r"\s+"), lambda token: token != "")
-
-    def templates(token: Column) -> Column:
-        count = F.size(token)
-        rest = F.greatest(count - LEADING_TOKENS, F.lit(0))
-
-        def cuts(parts: int) -> list[Column]:
-            return [F.lit(LEADING_TOKENS) + F.floor(rest * part / parts).cast("int") for part in range(parts + 1)]
-
-        def template(loose: bool, *parts: Column) -> Column:
-            return F.struct(F.xxhash64(count, *parts).alias("template"), F.lit(loose).alias("loose"))
-
-        runs, quarters = cuts(VARIABLE_RUNS), cuts(VARIABLE_PAIRS)
-        one = [template(False, F.lit(part), F.slice(token, 1, runs[part]), F.slice(token, runs[part + 1] + 1, count + 1))
-               for part in range(VARIABLE_RUNS)]
-        hashes = F.array(F.xxhash64(F.slice(token, 1, LEADING_TOKENS)), *[
-            F.xxhash64(F.slice(token, start + 1, end - start)) for start, end in pairwise(quarters)])
-        two = F.transform(F.array(hashes), lambda part: F.array(*[
-            template(True, F.lit(VARIABLE_RUNS + k), part[0], part[1 + a], part[1 + b])
-            for k, (a, b) in enumerate(combinations(range(VARIABLE_PAIRS), VARIABLE_PAIRS - 2))]))[0]
-        return F.struct(count.alias("words"), (
-            F.when(count < MIN_TOKENS, F.when(line.rlike(r"\p{L}"), F.array(template(True, token))))
+    names = [name for name in lines.columns if name != "line"]
+    count, token = F.size("token"), F.col("token")
+    rest = F.greatest(count - LEADING_TOKENS, F.lit(0))
+
+    def hashes(parts: int) -> list[Column]:
+        cuts = [F.lit(LEADING_TOKENS) + F.floor(rest * part / parts).cast("int") for part in range(parts + 1)]
+        return [F.xxhash64(F.slice(token, start + 1, end - start)).alias(f"part_{parts}_{k}") for k, (start, end) in enumerate(pairwise(cuts))]
+
+    def template(loose: bool, *parts: Column | str) -> Column:
+        return F.struct(F.xxhash64("words", *parts).alias("template"), F.lit(loose).alias("loose"))
+
+    def without(parts: int, varying: int) -> list[Column]:
+        return [template(varying > 1, F.lit(parts), *[F.lit(k) for k in kept], "leading", *[f"part_{parts}_{k}" for k in kept])
+                for kept in combinations(range(parts), parts - varying)]
+
+    # one step after the other, so that each part is hashed once
+    cut = (lines.withColumn("token", F.array_remove(F.split("line", r"\s+"), ""))
+           .select(*names, count.alias("words"), F.col("line").rlike(r"\p{L}").alias("has_letter"), F.xxhash64("token").alias("whole"),
+                   F.xxhash64(F.slice(token, 1, LEADING_TOKENS)).alias("leading"), *hashes(VARIABLE_RUNS), *hashes(VARIABLE_PAIRS)))
+    words = F.col("words")
+    fits = (F.when(words < MIN_TOKENS, F.when(F.col("has_letter"), F.array(template(True, "whole"))))
             # a short line has nothing that could vary
-            .when(count <= 2 * LEADING_TOKENS, F.array(template(False, token)))
-            .otherwise(F.concat(F.array(*one), two))).alias("templates"))
-
-    return F.transform(F.array(tokens), templates)[0]
+            .when(words <= 2 * LEADING_TOKENS, F.array(template(False, "whole")))
+            .otherwise(F.array(*without(VARIABLE_RUNS, 1), *without(VARIABLE_PAIRS, 2))))
+    return cut.select(*names, "words", F.explode(fits).alias("fits")).select(*names, "words", "fits.*")
 
 
 def with_sources(hits: DataFrame) -> DataFrame:
@@ -113,10 +111,8 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFra
     lines = (docs.where("text IS NOT NULL")
              .select(text_key.alias("text_key"), masked.alias("masked"))
              .select("text_key", F.length("masked").alias("total"), F.posexplode(F.split("masked", "\n")).alias("place", "line"))
-             .select("text_key", "total", "place", F.length("line").alias("size"), parsed(F.col("line")).alias("parsed"))
-             .select("text_key", "total", "place", "size", "parsed.words", F.explode("parsed.templates").alias("found"))
-             .select("text_key", "total", "place", "size", "words", "found.*"))
-    lines = saved(lines, "lines")
+             .withColumn("size", F.length("line")))
+    lines = saved(with_templates(lines), "lines")
     loose_texts = max(min_texts, LOOSE_TEXTS)
     repeated = saved(lines.select("template", "loose", "text_key").distinct().groupBy("template", "loose").count()
                      .where(F.col("count") >= F.when(F.col("loose"), loose_texts).otherwise(2)).select("template"), "repeated")
