@@ -23,12 +23,18 @@ ROUNDS = 8
 
 MAIL = r"(?<![\w.%+-])[\p{L}\d._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+DAY, MONTH, YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19|20)\d\d"
+LOCAL_DATE = r"(?<!\d|\d[./-])(?:" + "|".join(
+    [rf"{DAY}\.{MONTH}\.{YEAR}", *[f"{a}{mark}{b}{mark}{YEAR}" for mark in "/-" for a, b in ((MONTH, DAY), (DAY, MONTH))]]) + r")(?!\d|[./-]\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<![\d.]){BYTE}(?:\.{BYTE}){{3}}(?!\d|\.\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|(?<!\d)\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)"
-PERSONAL = "|".join((MAIL, DATE, SOCIAL, ADDRESS, CARD, PHONE))
+# With a country's code, 8 to 15 digits in any groups; without one and unbroken, ten digits as in North America.
+WORLD_PHONE = r"(?:\+|(?<![\d.,+-])00)[1-9](?:[ ./()-]{0,2}\d){7,14}(?!\d)"
+PLAIN_PHONE = r"(?<![\w.,-])[2-9]\d{9}(?![\w-]|[.,]\d)"
+PERSONAL = "|".join((MAIL, DATE, LOCAL_DATE, SOCIAL, ADDRESS, WORLD_PHONE, CARD, PHONE, PLAIN_PHONE))
 
 # The dates that the pattern allows, in two runs of days that are permuted apart: 365 * 200 and 7 * 7.
 FIRST_DAY, FIRST_RUN = "1900-01-01", (365, 200)
@@ -98,6 +104,31 @@ def other_date(value: Column, key: str) -> Column:
     return bound(F.datediff(value.try_cast("date"), F.lit(FIRST_DAY).cast("date")), permuted)
 
 
+def other_local_date(value: Column, key: str) -> Column:
+    """Another date with day and month in the same order; null for a date that doesn't exist.
+
+    With dots the day comes first.  Otherwise the month does wherever it can, so a date with the day
+    first has a day after the 12th, and is permuted on until its pseudonym has one too.
+    """
+    part = lambda at: F.split(value, r"\D")[at]
+    day_first = value.contains(".") | (part(0).cast("int") > 12)
+    walks = day_first & ~value.contains(".")
+    day, month = F.when(day_first, part(0)).otherwise(part(1)), F.when(day_first, part(1)).otherwise(part(0))
+    date = F.concat_ws("-", part(2), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    # no permutation of the last 49 days takes longer to come back, and of the others hardly any
+    moved = F.aggregate(F.array_repeat(F.lit(0), F.when(walks, 64).otherwise(0)), other_date(date, key),
+                        lambda found, _: F.when(F.substring(found, 9, 2) > "12", found).otherwise(other_date(found, key)))
+    short = value.rlike(r"^\d\D|\D\d\D")
+
+    def written(found: Column) -> Column:
+        piece = lambda start: F.when(short, F.substring(found, start, 2).cast("int").cast("string")).otherwise(F.substring(found, start, 2))
+        first, second = F.when(day_first, piece(9)).otherwise(piece(6)), F.when(day_first, piece(6)).otherwise(piece(9))
+        mark = F.regexp_extract(value, r"\D", 0)
+        return F.concat(first, mark, second, mark, F.substring(found, 1, 4))
+
+    return F.when(date.try_cast("date").isNotNull(), bound(moved, written))
+
+
 def other_address(value: Column, key: str) -> Column:
     """Another IPv4 address: its two halves of 16 bits are permuted."""
     part = lambda at: F.split(value, r"\.")[at].cast("long")
@@ -112,8 +143,9 @@ def pseudonym(value: Column, key: str) -> Column:
     mail = F.concat(F.lit("u"), F.substring(F.sha2(F.concat(F.lit(f"{key}/"), F.lower(value)).cast("binary"), 256), 1, 20), F.lit("@example.invalid"))
     return (F.when(is_a(MAIL), mail)
             .when(is_a(DATE), F.coalesce(other_date(value, key), value))
+            .when(is_a(LOCAL_DATE), F.coalesce(other_local_date(value, key), value))
             .when(is_a(ADDRESS), other_address(value, key))
-            .when(is_a(SOCIAL) | is_a(PHONE), refilled(value, permuted_digits(digits, key)))
+            .when(is_a(SOCIAL) | is_a(PHONE) | is_a(WORLD_PHONE) | is_a(PLAIN_PHONE), refilled(value, permuted_digits(digits, key)))
             .when(F.call_function("luhn_check", digits), refilled(value, other_card(digits, key)))
             .otherwise(value))
 
