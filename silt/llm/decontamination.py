@@ -29,11 +29,12 @@ STEP_WORDS = 8
 SKETCH_STEPS = 4
 DIMENSIONS, SKETCH = 48, 64
 MIN_ITEM_WORDS = 8
-CLOSE = 0.45
 # A passage that holds less than this share of an item's weight can't be a leak of it.
 HELD = 0.5
 # Shares of an item's words that recur in order: enough alone, or enough with the answer's words.
 COPIED, PARAPHRASED, ANSWERED = 0.75, 0.55, 0.6
+# The space keeps few dimensions, so a cosine in it can be this much of the one between the words themselves.
+BLUR = 0.75
 SLICE_BYTES = 1_000_000
 
 
@@ -48,8 +49,8 @@ class Space(NamedTuple):
     benchmark: Benchmark
     #: Place of every vocabulary word and, in a last column, its weight.
     terms: np.ndarray
-    #: For each length of passage in steps: its items' numbers, directions and weights.
-    items: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    #: For each length of passage in steps: its items' numbers, directions, weights and least cosines.
+    items: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     #: Rare words of every item, as places in ``vocabulary``.
     answers: list[np.ndarray]
     #: Places of every item's words in it.
@@ -135,7 +136,8 @@ def latent_space(docs: DataFrame, benchmark: Benchmark, seed: int = 5) -> Space:
     for length in np.unique(lengths).tolist():
         numbers = np.flatnonzero(lengths == length)
         places = np.array([terms[benchmark.words[number]].sum(0) for number in numbers])
-        items[length] = numbers, unit(places[:, :-1]), places[:, -1]
+        least = np.array([least_cosine(len(benchmark.words[number]), length) for number in numbers], np.float32)
+        items[length] = numbers, unit(places[:, :-1]), places[:, -1], least
     answers = [np.unique(words)[np.argsort(-weight[np.unique(words)], kind="stable")[:max(3, len(words) // 4)]] for words in benchmark.words]
     return Space(benchmark, terms, items, answers, [word_places(words) for words in benchmark.words])
 
@@ -147,6 +149,11 @@ def passage_steps(words: int) -> int:
     return 3 * power // 4 if needed <= 3 * power // 4 else power
 
 
+def least_cosine(words: int, length: int) -> float:
+    """Cosine of an item and a passage of ``length`` steps that holds just enough of its words among others."""
+    return BLUR * PARAPHRASED * (words / (length * STEP_WORDS)) ** 0.5
+
+
 def unit(places: np.ndarray) -> np.ndarray:
     return places / np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
 
@@ -196,7 +203,7 @@ def text_leaks(texts: pa.Array, space: Space, hasher: Hasher) -> Iterator[tuple[
     # Few passages hold enough of any item's words to matter, and only their words are placed.
     weight = np.concatenate(([0], np.cumsum(np.bincount(place[known], space.terms[term[known], -1], starts[-1]))))
     wanted, marks = {}, np.zeros(starts[-1] + 1, np.int64)
-    for length, (_, _, weights) in space.items.items():
+    for length, (_, _, weights, _) in space.items.items():
         end = np.minimum(first + length, starts[row_of + 1])
         chosen = np.flatnonzero(weight[end] - weight[first] >= HELD * weights.min())
         wanted[length] = chosen, end[chosen]
@@ -206,10 +213,10 @@ def text_leaks(texts: pa.Array, space: Space, hasher: Hasher) -> Iterator[tuple[
     each = sums(space.terms[term[known]], place[known], starts[-1])
     before = np.concatenate((np.zeros((1, each.shape[1])), np.cumsum(each, axis=0, dtype=np.float64)))
 
-    for length, (items, directions, weights) in space.items.items():
+    for length, (items, directions, weights, least) in space.items.items():
         chosen, end = wanted[length]
         passages = (before[end] - before[chosen]).astype(np.float32)
-        close, which = np.nonzero(unit(passages[:, :-1]) @ directions.T >= CLOSE)
+        close, which = np.nonzero(unit(passages[:, :-1]) @ directions.T >= least)
         heavy = passages[close, -1] >= HELD * weights[which]
         close = chosen[close]
         for step, item in zip(close[heavy].tolist(), items[which[heavy]].tolist()):
