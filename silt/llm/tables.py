@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from silt.session import fresh_dir
 
 
-# Rows that a Python step gets at once.  Texts can be long, and batches are held several times over.
-TEXTS_AT_ONCE = 1000
+# Rows and bytes that a Python step gets at once.  Texts can be long, and batches are held several times over.
+TEXTS_AT_ONCE, BYTES_AT_ONCE = 1000, 16_000_000
 
 
 def texts(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """The columns that a Python step reads, to arrive in small batches."""
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_AT_ONCE)
     return docs.select(*columns)
 
 
