@@ -28,16 +28,14 @@ and ``s(c)``.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from silt.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, is_small, maybe_broadcast
-from silt.sources.files import delete_path
+from silt.sources.publish import publish_partitions
 
 _T = "_t_"
 _S = "_s_"
@@ -137,24 +135,19 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str], *,
     return result.unionByName(bypass) if bypass is not None else result
 
 
-def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, on: Sequence[str],
-                          partition_col: str, schema: StructType, table: str | None = None,
-                          null_safe: bool = False, **merge_kw) -> DataFrame:
-    """Merge ``source`` into a partitioned Parquet table, rewriting only touched partitions.
+def merge_into_partitions(spark: SparkSession, table: str, source: DataFrame, on: Sequence[str],
+                          partition_col: str, null_safe: bool = False, **merge_kw) -> DataFrame:
+    """Merge ``source`` into a partitioned catalog table, rewriting only touched partitions.
 
     The touched partitions are those holding target rows whose key the batch
     matches, plus those the batch's rows belong to (an update may move a row
     to another partition).  The keys of the whole table are scanned to find them;
-    only they are read in full, merged and written back, with dynamic partition
-    overwrite.  Partition values are collected to the driver: their number is
-    bounded by the table's partition count, never by its rows.
-
-    ``table`` names a catalog table over ``path``; it is used to empty a
-    partition whose rows all moved elsewhere, which a dynamic overwrite
-    cannot express.
+    only they are read in full, merged, written once to new folders and switched
+    over in the catalog.  Partition values are collected to the driver: their number
+    is bounded by the table's partition count, never by its rows.
     """
     keys = list(on)
-    target = spark.read.schema(schema).parquet(path)
+    target = spark.table(table)
     src_keys = source.select(*[F.col(k).alias(_S + k) for k in keys]).distinct()
     cond = reduce(lambda a, b: a & b,
                   [F.col(k).eqNullSafe(F.col(_S + k)) if null_safe else F.col(k) == F.col(_S + k)
@@ -166,24 +159,5 @@ def merge_into_partitions(spark: SparkSession, path: str, source: DataFrame, on:
     if len(values) < len(parts):
         touched = touched | F.col(partition_col).isNull()
     merged = merge(target.where(touched), source, keys, null_safe=null_safe, **merge_kw)
-
-    stage = f"{path.rstrip('/')}.stage-{uuid.uuid4().hex[:12]}"
-    merged.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(stage)
-    staged = spark.read.schema(schema).parquet(stage)
-    kept = {r[0] for r in staged.select(partition_col).distinct().collect()}
-    emptied = [p for p in parts if p not in kept]
-    if emptied and table is None:
-        delete_path(spark, stage)
-        raise ValueError(f"partitions {emptied} would become empty; pass the catalog table name")
-    (staged.hint("rebalance", partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
-    if emptied:
-        empty = staged.limit(0).drop(partition_col)
-        empty.createOrReplaceTempView("_silt_empty_rows")
-        for value in emptied:
-            literal = "NULL" if value is None else "'" + str(value).replace("'", "\\'") + "'"
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_col} = {literal}) "
-                      f"SELECT * FROM _silt_empty_rows")
-        spark.catalog.dropTempView("_silt_empty_rows")
-    delete_path(spark, stage)
-    return spark.read.schema(schema).parquet(path)
+    publish_partitions(merged, table, partition_col, parts)
+    return spark.table(table)

@@ -14,7 +14,9 @@ small aggregated result afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from silt.functions import times
@@ -301,14 +303,28 @@ FROM activity_events GROUP BY 1, 2
 
 
 def activity_sessions(spark: SparkSession, base_dir: str, pause: str = "30 minutes") -> DataFrame:
-    """Sessions of each user: a new one starts after more than ``pause`` without an event."""
-    own = Window.partitionBy("User").orderBy("at", "id")
+    """Sessions of each user: a new one starts after more than ``pause`` without an event.
+
+    Events are first put into runs within each user and day, so that no task has to order all events of
+    a busy user.  Then runs of one user that meet across midnight are joined, which takes a few rows a day.
+    """
     events = (read_table(spark, base_dir, "activity_events").select("id", "User", "gt", F.expr(
-        "timestamp_micros(Creation_Time div 1000)").alias("at")).distinct())
-    starts = F.coalesce(F.col("at") > F.lag("at").over(own) + F.expr(f"INTERVAL {pause}"), F.lit(True))
-    return (events.withColumn("session", F.sum(starts.cast("int")).over(own)).groupBy("User", "session")
-            .agg(F.min("at").alias("session_start"), F.max("at").alias("session_end"), F.count("*").alias("events"),
-                 F.countDistinct("gt").alias("kinds")).drop("session"))
+        "timestamp_micros(Creation_Time div 1000)").alias("at")).distinct().withColumn("day", F.to_date("at")))
+
+    def numbered(df: DataFrame, own: WindowSpec, start: str, before: Column, name: str) -> DataFrame:
+        """Count up ``name`` wherever ``start`` is more than the pause after the time ``before``."""
+        begins = F.coalesce(F.col(start) > before + F.expr(f"INTERVAL {pause}"), F.lit(True))
+        return df.withColumn("_begins", begins.cast("int")).withColumn(name, F.sum("_begins").over(own)).drop("_begins")
+
+    within_day = Window.partitionBy("User", "day").orderBy("at", "id")
+    runs = (numbered(events, within_day, "at", F.lag("at").over(within_day), "run").groupBy("User", "day", "run", "gt")
+            .agg(F.min("at").alias("start"), F.max("at").alias("end"), F.count("*").alias("events"))
+            .groupBy("User", "day", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events"),
+                                               F.collect_list("gt").alias("kinds")))
+    of_user = Window.partitionBy("User").orderBy("start", "day", "run")
+    return (numbered(runs, of_user, "start", F.lag("end").over(of_user), "session").groupBy("User", "session")
+            .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("events").alias("events"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("kinds")))).cast("long").alias("kinds")).drop("session"))
 
 
 ACTIVITY_SESSIONS_SQL = """
@@ -319,3 +335,52 @@ numbered AS (SELECT *, sum(starts) OVER (PARTITION BY "User" ORDER BY moment, id
 SELECT "User", timezone('UTC', min(moment)) AS session_start, timezone('UTC', max(moment)) AS session_end, count(*) AS events, count(DISTINCT gt) AS kinds
 FROM numbered GROUP BY "User", session
 """
+
+
+def activity_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly features of the sensor readings of each user, labelled with the most frequent activity.
+
+    Redelivered copies count once, and readings with a missing axis not at all.  Of activities that are
+    equally frequent the first in order is the label.  All figures of an hour come from one aggregation,
+    which every task begins on its own rows: a busy user costs a task one row an hour.
+    """
+    axes = ["x", "y", "z"]
+    usable = reduce(lambda a, b: a & b, [F.col(axis).isNotNull() & ~F.isnan(axis) for axis in axes])
+    readings = (read_table(spark, base_dir, "activity_events").where(usable)
+                .select("id", "User", "gt", times.nanos_to_timestamp(F.col("Creation_Time")).alias("at"), *axes).distinct())
+    norm = F.sqrt(sum((F.col(axis) * F.col(axis) for axis in axes), F.lit(0.0)))
+    return readings.groupBy("User", F.date_trunc("hour", "at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("readings"), *[F.avg(axis).alias(f"mean_{axis}") for axis in axes],
+        *[F.stddev_pop(axis).alias(f"std_{axis}") for axis in axes], F.avg(norm).alias("mean_norm"), F.mode("gt", True).alias("label"))
+
+
+ACTIVITY_FEATURES_SQL = """
+WITH readings AS (SELECT DISTINCT ON (id) id, "User", gt, date_trunc('hour', make_timestamp(Creation_Time // 1000)) AS hour, x, y, z
+                  FROM activity_events WHERE x IS NOT NULL AND NOT isnan(x) AND y IS NOT NULL AND NOT isnan(y) AND z IS NOT NULL AND NOT isnan(z)),
+labels AS (SELECT "User", hour, gt FROM readings WHERE gt IS NOT NULL GROUP BY "User", hour, gt
+           QUALIFY row_number() OVER (PARTITION BY "User", hour ORDER BY count(*) DESC, gt) = 1)
+SELECT "User", timezone('UTC', hour) AS window_start, count(*) AS readings, avg(x) AS mean_x, avg(y) AS mean_y, avg(z) AS mean_z,
+       stddev_pop(x) AS std_x, stddev_pop(y) AS std_y, stddev_pop(z) AS std_z, avg(sqrt(x * x + y * y + z * z)) AS mean_norm, any_value(labels.gt) AS label
+FROM readings LEFT JOIN labels USING ("User", hour) GROUP BY "User", hour
+"""
+
+
+def country_activity_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far every hour of every country departs from the country's usual activity, in standard deviations.
+
+    Hours without an event give no row and don't enter the mean.  Events of unknown countries are scored
+    together.  The score is null where all hours are alike.  By then a country has one row an hour, which
+    is all that a task holds of it.
+    """
+    hours = hourly_activity(spark, base_dir).groupBy("countryCode3", "window_start").agg(F.sum("count").alias("events"))
+    country = Window.partitionBy("countryCode3")
+    usual, alike = F.avg("events").over(country), F.min("events").over(country) == F.max("events").over(country)
+    return hours.select("countryCode3", "window_start", "events", usual.alias("usual"),
+                        F.when(~alike, (F.col("events") - usual) / F.stddev_pop("events").over(country)).alias("score"))
+
+
+COUNTRY_ACTIVITY_DEVIATION_SQL = f"""
+WITH hours AS (SELECT countryCode3, window_start, CAST(sum(count) AS BIGINT) AS events FROM ({HOURLY_ACTIVITY_SQL}) GROUP BY 1, 2)
+SELECT countryCode3, window_start, events, avg(events) OVER c AS usual, (events - avg(events) OVER c) / nullif(stddev_pop(events) OVER c, 0) AS score
+FROM hours WINDOW c AS (PARTITION BY countryCode3)
+"""

@@ -8,10 +8,14 @@ than as separate scans joined together.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silt.functions import times
+from silt.operators.cache import write_reports
 from silt.sources.tables import read_table, table_path
 
 # Noise pages left out of the top-article report.
@@ -314,3 +318,29 @@ def page_counts_sorted_partitions(spark: SparkSession, base_dir: str, partitions
     ranked = own.orderBy(F.desc("requests"))
     return counts.select("partition_id", F.row_number().over(ranked).cast("long").alias("position"), "project", "article", "requests",
                          "bytes_served", F.max("requests").over(own).alias("first_requests"), F.min("requests").over(own).alias("last_requests"))
+
+
+def page_traffic_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and requests per project and per title length, from one shared copy of the cleaned page counts.
+
+    Noise titles and repeated rows are removed once; the result is kept on the executors until both reports
+    are written.
+    """
+    noise = F.col("article").isin(NOISE_TITLES) | F.col("article").startswith(NOISE_PREFIX)
+    clean = read_table(spark, base_dir, "page_counts").where(~noise).distinct()
+
+    def by(group: Column) -> Callable[[DataFrame], DataFrame]:
+        return lambda pages: pages.groupBy(group.cast("string").alias("group")).agg(
+            F.count(F.lit(1)).alias("articles"), F.sum("requests").alias("requests"))
+
+    reports = write_reports(clean, {"project": by(F.col("project")), "title_length": by(F.floor(F.char_length("article") / 10) * 10)})
+    return reduce(DataFrame.union, [report.select(F.lit(name).alias("report"), "*") for name, report in reports.items()])
+
+
+_CLEAN_PAGES = "SELECT DISTINCT * FROM page_counts WHERE article NOT IN ('Main_Page', '-') AND NOT starts_with(article, 'Special:')"
+PAGE_TRAFFIC_REPORTS_SQL = f"""
+SELECT 'project' AS report, project AS "group", count(*) AS articles, CAST(sum(requests) AS BIGINT) AS requests FROM ({_CLEAN_PAGES}) GROUP BY project
+UNION ALL
+SELECT 'title_length', CAST(length(article) // 10 * 10 AS VARCHAR), count(*), CAST(sum(requests) AS BIGINT)
+FROM ({_CLEAN_PAGES}) GROUP BY length(article) // 10
+"""

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silt.operators.exact import exact_sums
+from silt.operators.lookup import lookup_join
 from silt.operators.merge import merge, merge_into_partitions, s, t
 from silt.session import fresh_dir
 from silt.sources.catalog import register_external_table, save_bucketed_table
-from silt.sources.files import replace_path, write_parquet
+from silt.sources.files import write_parquet
+from silt.sources.publish import publish
 from silt.sources.tables import read_table
 
 RETAIL_KEY = ["InvoiceNo", "StockCode"]
@@ -109,17 +112,16 @@ def retail_upsert_result(spark: SparkSession, base_dir: str) -> DataFrame:
                         read_table(spark, base_dir, "retail_fixes"))
 
 
-def upsert_table(spark: SparkSession, table_path: str, fixes: DataFrame) -> DataFrame:
-    """Upsert ``fixes`` into the Parquet table at ``table_path``, in place."""
-    target = spark.read.parquet(table_path)
-    return replace_path(spark, upsert_lines(target, fixes), table_path)
+def upsert_table(spark: SparkSession, table: str, fixes: DataFrame) -> DataFrame:
+    """Upsert ``fixes`` into a catalog table; readers see it before or after, never in between."""
+    publish(upsert_lines(spark.table(table), fixes), table)
+    return spark.table(table)
 
 
 def retail_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the retail lines as a table, upsert the fix batch into it, read it back."""
-    table = fresh_dir(spark, "retail")
-    write_parquet(read_table(spark, base_dir, "retail_lines"), table)
-    return upsert_table(spark, table, read_table(spark, base_dir, "retail_fixes"))
+    publish(read_table(spark, base_dir, "retail_lines"), "silt_lake.retail")
+    return upsert_table(spark, "silt_lake.retail", read_table(spark, base_dir, "retail_fixes"))
 
 
 def upsert_bucketed_table(spark: SparkSession, table: str, fixes: DataFrame,
@@ -154,11 +156,10 @@ def retail_upsert_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
     write_parquet(lines, path, partition_by=["Country"], balance=True)
     name = register_external_table(spark, "silt_lake", "retail_partitioned", path, RETAIL_DDL,
                                    ["Country"])
-    return merge_into_partitions(spark, path, read_table(spark, base_dir, "retail_fixes"),
-                                 RETAIL_KEY, "Country", lines.schema, table=name)
+    return merge_into_partitions(spark, name, read_table(spark, base_dir, "retail_fixes"), RETAIL_KEY, "Country")
 
 
-def refresh_counts(spark: SparkSession, detail_path: str, counts_path: str, batch: DataFrame,
+def refresh_counts(spark: SparkSession, detail_path: str, counts_table: str, batch: DataFrame,
                    null_safe: bool = False) -> DataFrame:
     """Append a batch to the detail table and fold its counts into the stored counts.
 
@@ -166,17 +167,14 @@ def refresh_counts(spark: SparkSession, detail_path: str, counts_path: str, batc
     merged counts replace the stored counts table.
     """
     write_parquet(batch, detail_path, mode="append")
-    stored = spark.read.parquet(counts_path)
-    merged = accumulate_counts(stored, line_counts(batch), null_safe=null_safe)
-    return replace_path(spark, merged, counts_path)
+    publish(accumulate_counts(spark.table(counts_table), line_counts(batch), null_safe=null_safe), counts_table)
+    return spark.table(counts_table)
 
 
 def _incremental(spark: SparkSession, base_dir: str, null_safe: bool) -> DataFrame:
-    root = fresh_dir(spark, "retail-counts")
-    detail, counts = f"{root}/detail", f"{root}/counts"
-    lines = read_table(spark, base_dir, "retail_lines")
-    write_parquet(lines, detail)
-    write_parquet(line_counts(spark.read.parquet(detail)), counts)
+    detail, counts = fresh_dir(spark, "retail-detail"), "silt_lake.retail_counts"
+    write_parquet(read_table(spark, base_dir, "retail_lines"), detail)
+    publish(line_counts(spark.read.parquet(detail)), counts)
     return refresh_counts(spark, detail, counts, read_table(spark, base_dir, "retail_fixes"),
                           null_safe=null_safe)
 
@@ -302,3 +300,90 @@ SELECT Country, sum(Quantity * UnitPrice) AS revenue,
        CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS invoices, CAST(count(*) AS BIGINT) AS lines
 FROM retail_lines GROUP BY Country ORDER BY revenue DESC, Country ASC LIMIT 10
 """
+
+
+def retail_exact_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per country, and in total under a null Country, equal to the last bit on every run.
+
+    The total is rounded from the exact sum of all lines, not added up from the countries.
+    """
+    lines = read_table(spark, base_dir, "retail_lines")
+    countries = exact_sums(lines, "UnitPrice", "Quantity", ["Country"])
+    total = exact_sums(lines, "UnitPrice", "Quantity").select(F.lit(None).cast("string").alias("Country"), "*")
+    return countries.union(total).toDF("Country", "lines", "revenue")
+
+
+# One or two digits for month, day and hour; two for minute and year.
+INVOICE_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2}$"
+
+
+def invoice_time(text: Column) -> Column:
+    """The time in an InvoiceDate such as 3/9/26 8:05; null for other forms and for dates that don't exist."""
+    return F.when(text.rlike(INVOICE_DATE), F.try_to_timestamp(text, F.lit("M/d/yy H:mm")))
+
+
+def publish_checked(lines: DataFrame, table: str) -> bool:
+    """Publish a load of retail lines if it is sound; otherwise readers keep what they have.
+
+    Sound means that no stock code, quantity or country is missing and that the load has at least half as
+    many rows as the table now: a load cut short must not replace a whole one.
+    """
+    spark = lines.sparkSession
+    present = spark.table(table).count() if spark.catalog.tableExists(table) else 0
+
+    def is_sound(written: DataFrame) -> bool:
+        missing = F.col("StockCode").isNull() | F.col("Quantity").isNull() | F.col("Country").isNull()
+        rows, holes = written.agg(F.count(F.lit(1)), F.count_if(missing)).first()
+        return holes == 0 and 2 * rows >= present
+
+    return publish(lines, table, accept=is_sound) is not None
+
+
+class UnbalancedLoadError(RuntimeError):
+    """The tables that a load wrote don't add up to its input."""
+
+
+def nightly_load(spark: SparkSession, fixes: DataFrame, codes: DataFrame, detail: str, quarantine: str, revenue: str) -> DataFrame:
+    """Apply a correction batch to the ``detail`` table, then publish its unusable lines and the revenue report.
+
+    A line is unusable without an invoice number or with an InvoiceDate that is no real time.  It stays in
+    the detail table, goes unchanged to the ``quarantine`` table and counts nowhere in ``revenue``: one row
+    per day and country code, lines of unknown countries together.  The report becomes visible only if its
+    lines and the quarantine add up to the detail table.  All three are catalog tables (database.name).
+    """
+    lines = upsert_table(spark, detail, fixes)
+    timed = lines.withColumn("_day", F.to_date(invoice_time(F.col("InvoiceDate"))))
+    usable = F.col("InvoiceNo").isNotNull() & F.col("_day").isNotNull()
+    publish(timed.where(~usable).drop("_day"), quarantine)
+    coded = lookup_join(timed.where(usable), codes.select("EnglishShortName", F.col("alpha3Code").alias("countryCode3")),
+                        "Country", "EnglishShortName", ["countryCode3"])
+    # One row per invoice first, so that counting invoices holds no set in memory.
+    invoices = coded.groupBy(F.col("_day").alias("day"), "countryCode3", "InvoiceNo").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("items"), F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("revenue"))
+    report = invoices.groupBy("day", "countryCode3").agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("lines").alias("lines"), F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
+
+    def adds_up(written: DataFrame) -> bool:
+        return (written.agg(F.sum("lines")).first()[0] or 0) + spark.table(quarantine).count() == spark.table(detail).count()
+
+    if publish(report, revenue, accept=adds_up) is None:
+        raise UnbalancedLoadError(f"{revenue} and {quarantine} don't add up to {detail}")
+    return spark.table(revenue)
+
+
+def retail_nightly_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per day and country after the nightly run over the retail lines and their correction batch."""
+    publish(read_table(spark, base_dir, "retail_lines"), "silt_lake.retail_detail")
+    return nightly_load(spark, read_table(spark, base_dir, "retail_fixes"), read_table(spark, base_dir, "country_codes"),
+                        "silt_lake.retail_detail", "silt_lake.retail_quarantine", "silt_lake.retail_revenue")
+
+
+RETAIL_NIGHTLY_LOAD_SQL = f"""
+WITH detail AS ({RETAIL_UPSERT_SQL}),
+timed AS (SELECT *, CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}} [0-9]{{1,2}}:[0-9]{{2}}')
+                         THEN CAST(try_strptime(regexp_replace(InvoiceDate, '/([0-9][0-9]) ', '/20\\1 '), '%m/%d/%Y %H:%M') AS DATE) END AS day FROM detail)
+SELECT day, alpha3Code AS countryCode3, count(DISTINCT InvoiceNo) AS invoices, count(*) AS lines,
+       CAST(sum(Quantity) AS BIGINT) AS items, sum(Quantity * UnitPrice) AS revenue
+FROM timed LEFT JOIN country_codes ON EnglishShortName = Country
+WHERE InvoiceNo IS NOT NULL AND day IS NOT NULL GROUP BY day, alpha3Code
+"""

@@ -1,8 +1,8 @@
-"""A document collection kept as JSON-lines files, with upsert by document id.
+"""A document collection kept as a table of JSON lines, with upsert by document id.
 
 Each row is one JSON document with a text ``id`` member.  An upsert replaces
 the documents whose id appears in the batch and adds the others; it is a
-merge on ``id`` followed by a staged rewrite of the collection.
+merge on ``id`` that is published as the collection's next version.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from silt.operators.merge import merge
-from silt.sources.files import replace_path, write_files
+from silt.sources.publish import publish
 
 
 def as_documents(df: DataFrame, id_column: str) -> DataFrame:
@@ -20,21 +20,17 @@ def as_documents(df: DataFrame, id_column: str) -> DataFrame:
     return df.select(F.col(id_column).cast("string").alias("id"), *df.columns)
 
 
-def write_documents(df: DataFrame, path: str, id_column: str) -> None:
-    """Replace the collection at ``path`` with one document per row."""
-    write_files(as_documents(df, id_column), "json", path,
-                options={"ignoreNullFields": "false"})
+def write_documents(df: DataFrame, table: str, id_column: str) -> None:
+    """Replace the collection ``table`` (database.name) with one document per row."""
+    publish(as_documents(df, id_column), table, fmt="json", options={"ignoreNullFields": "false"})
 
 
-def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read every document with a declared schema (no inference pass)."""
-    full = StructType([*schema.fields]).add("id", "string")
-    return spark.read.schema(full).json(path).select(*schema.fieldNames())
+def read_documents(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Read the fields of ``schema`` from every document."""
+    return spark.table(table).select(*schema.fieldNames())
 
 
-def upsert_documents(spark: SparkSession, path: str, batch: DataFrame, id_column: str) -> None:
+def upsert_documents(spark: SparkSession, table: str, batch: DataFrame, id_column: str) -> None:
     """Replace documents with the same id as a batch row; add the rest."""
-    docs = as_documents(batch, id_column)
-    current = spark.read.schema(docs.schema).json(path)
-    merged = merge(current, docs, ["id"])
-    replace_path(spark, merged, path, fmt="json")
+    merged = merge(spark.table(table), as_documents(batch, id_column), ["id"])
+    publish(merged, table, fmt="json", options={"ignoreNullFields": "false"})

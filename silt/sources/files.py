@@ -9,7 +9,6 @@ cluster storage.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,21 +117,3 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     if max_records_per_file is not None:
         opts["maxRecordsPerFile"] = str(max_records_per_file)
     write_files(df, "parquet", path, mode, partition_by, opts)
-
-
-def replace_path(spark: SparkSession, df: DataFrame, path: str,
-                 partition_by: Sequence[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Overwrite ``path`` with ``df`` even when ``df`` is computed from ``path``.
-
-    Overwriting a folder that the plan still reads would delete its input
-    first.  The result is staged to a sibling folder, copied over the target
-    from there, and the stage (made by this call) is removed only after the
-    copy succeeded: if the copy fails, the complete result is still in the
-    stage and the copy can be repeated from it.
-    """
-    stage = f"{path.rstrip('/')}.stage-{uuid.uuid4().hex[:12]}"
-    write_files(df, fmt, stage, partition_by=partition_by)
-    staged = spark.read.format(fmt).schema(df.schema).load(stage)
-    write_files(staged, fmt, path, partition_by=partition_by)
-    delete_path(spark, stage)
-    return spark.read.format(fmt).schema(df.schema).load(path)

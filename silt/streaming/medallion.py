@@ -1,13 +1,15 @@
 """Bronze, silver and gold tables fed by streams of activity JSON files.
 
 * Bronze reads landed JSON-lines files with the declared event schema, one
-  file per trigger, and appends the raw rows to Parquet.
+  file per trigger, and appends the raw rows to Parquet.  Broken lines go to a
+  quarantine partition of the same table, with their text and file: each batch
+  is committed to both at once.
 * Silver streams from bronze (and, when given, from a backfill folder that
   batch loads append to), decodes and enriches each row with the same
   ``to_silver`` transform as the batch job, the country lookup joined as a
   static table, and appends to Parquet.
-* Gold streams from silver and keeps the full hourly aggregate, rewritten on
-  every trigger.
+* Gold streams from silver and keeps the full hourly aggregate in a catalog
+  table, published anew on every trigger.
 
 Batch backfills never write into bronze's folder: files there that the sink
 did not commit are invisible to readers.  They land in their own folder,
@@ -16,23 +18,28 @@ which silver reads as a second stream.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from silt.functions.schemas import EVENT_SCHEMA, SILVER_SCHEMA
 from silt.plans.activity import to_gold, to_silver
 from silt.sources.files import filesystem
-from silt.streaming.sinks import append_to_parquet, complete_to_parquet, run_to_completion
-
+from silt.sources.publish import current
+from silt.streaming.landing import GOOD, checked_file_stream
+from silt.streaming.sinks import append_to_parquet, complete_to_table, run_to_completion
 
 
 @dataclass(frozen=True)
 class Tiers:
-    """Folders of one pipeline: three tables and one checkpoint per query."""
+    """Places of one pipeline: folders for bronze, silver and backfills, a catalog table for gold,
+    and one checkpoint per query."""
     root: str
+    database: str = "silt_lake"
 
     @property
     def bronze(self) -> str:
@@ -44,7 +51,8 @@ class Tiers:
 
     @property
     def gold(self) -> str:
-        return f"{self.root}/gold"
+        """The gold table's name, after the last part of the root."""
+        return f"{self.database}.{re.sub('[^0-9A-Za-z]', '_', self.root.rstrip('/').rsplit('/', 1)[-1])}_gold"
 
     @property
     def backfill(self) -> str:
@@ -61,18 +69,24 @@ def json_file_stream(spark: SparkSession, landing: str, schema: StructType = EVE
             .option("allowNonNumericNumbers", "true").json(landing))
 
 
-def start_bronze(spark: SparkSession, landing: str, tiers: Tiers,
-                 available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
-    """Raw landed rows appended to bronze, ``files_per_trigger`` files per micro-batch."""
-    raw = json_file_stream(spark, landing, files_per_trigger=files_per_trigger)
-    return append_to_parquet(raw, tiers.bronze, tiers.checkpoint("bronze"), "bronze",
-                             available_now)
+def start_bronze(spark: SparkSession, landing: str, tiers: Tiers, available_now: bool = True,
+                 files_per_trigger: int = 1, interval: str | None = None) -> StreamingQuery:
+    """Landed rows appended to bronze and broken lines to its quarantine, ``files_per_trigger`` files per micro-batch."""
+    lines = checked_file_stream(spark, landing, EVENT_SCHEMA, files_per_trigger)
+    return append_to_parquet(lines, tiers.bronze, tiers.checkpoint("bronze"), "bronze",
+                             available_now, interval, partition_by=["target"])
+
+
+def bronze_stream(spark: SparkSession, tiers: Tiers) -> DataFrame:
+    """The good rows of bronze; the quarantine's files are not read."""
+    rows = spark.readStream.schema(StructType([*EVENT_SCHEMA.fields]).add("target", "string")).parquet(tiers.bronze)
+    return rows.where(F.col("target") == GOOD).drop("target")
 
 
 def start_silver(spark: SparkSession, tiers: Tiers, country_codes: DataFrame,
                  with_backfill: bool = False, available_now: bool = True,
                  interval: str | None = None) -> StreamingQuery:
-    events = spark.readStream.schema(EVENT_SCHEMA).parquet(tiers.bronze)
+    events = bronze_stream(spark, tiers)
     if with_backfill:
         events = events.unionByName(spark.readStream.schema(EVENT_SCHEMA).parquet(tiers.backfill))
     return append_to_parquet(to_silver(events, country_codes), tiers.silver,
@@ -85,7 +99,7 @@ def silver_stream(spark: SparkSession, tiers: Tiers) -> DataFrame:
 
 def start_gold(spark: SparkSession, tiers: Tiers, available_now: bool = True,
                interval: str | None = None) -> StreamingQuery:
-    return complete_to_parquet(to_gold(silver_stream(spark, tiers)), tiers.gold,
+    return complete_to_table(to_gold(silver_stream(spark, tiers)), tiers.gold,
                                tiers.checkpoint("gold"), "gold", available_now, interval)
 
 
@@ -101,7 +115,7 @@ def run_pipeline(spark: SparkSession, landing: str, country_codes: DataFrame, ti
     run_to_completion(start_bronze(spark, landing, tiers, files_per_trigger=files_per_trigger))
     run_to_completion(start_silver(spark, tiers, country_codes, with_backfill=True))
     run_to_completion(start_gold(spark, tiers))
-    return spark.read.parquet(tiers.gold)
+    return current(spark, tiers.gold)
 
 
 def start_pipeline(spark: SparkSession, landing: str, country_codes: DataFrame, tiers: Tiers,
@@ -114,9 +128,8 @@ def start_pipeline(spark: SparkSession, landing: str, country_codes: DataFrame,
     with ``StreamingQuery.stop``.
     """
     ensure_folder(spark, tiers.backfill)
-    raw = json_file_stream(spark, landing, files_per_trigger=files_per_trigger)
-    bronze = append_to_parquet(raw, tiers.bronze, tiers.checkpoint("bronze"), "bronze",
-                               available_now=False, interval=interval)
+    bronze = start_bronze(spark, landing, tiers, available_now=False, files_per_trigger=files_per_trigger,
+                          interval=interval)
     ensure_folder(spark, tiers.bronze)
     silver = start_silver(spark, tiers, country_codes, with_backfill=True, available_now=False,
                           interval=interval)

@@ -17,12 +17,13 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from silt.functions.schemas import BODY_SCHEMA, ENVELOPE_SCHEMA
 from silt.session import fresh_dir
 from silt.sources.tables import table_path
-from silt.streaming.sinks import append_to_parquet, run_to_completion
+from silt.streaming.sinks import append_to_parquet, latest_to_table, run_to_completion
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 
@@ -128,6 +129,20 @@ def decode_rows(bodies: DataFrame, schema: StructType) -> DataFrame:
             .select("_r.*"))
 
 
+def device_state_query(envelopes: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                       interval: str | None = None) -> StreamingQuery:
+    """Keep the latest reading of every device in a catalog table (database.name).
+
+    The reading with the largest Creation_Time wins, whatever the order of arrival; on a tie the larger
+    partition, then the larger sequence number.  It is taken whole: its null fields stay null.  Messages
+    without Device or Creation_Time are skipped.
+    """
+    readings = decode_messages(envelopes).where("Device IS NOT NULL AND Creation_Time IS NOT NULL").select(
+        "Device", "Creation_Time", "User", "gt", "x", "y", "z", "city", "country", "partition", "sequenceNumber")
+    return latest_to_table(readings, table, ["Device"], ["Creation_Time", "partition", "sequenceNumber"], checkpoint,
+                           "device_state", available_now, interval)
+
+
 def publish_stream(stream: DataFrame, sink: str, checkpoint: str, name: str = "publish",
                    available_now: bool = True):
     """Publish every row of a stream as a binary JSON message body to a Parquet sink."""

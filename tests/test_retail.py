@@ -118,12 +118,13 @@ def test_partitioned_upsert_rewrites_only_touched_partitions(spark, small_dir):
                                    ["Country"])
     untouched = {c: sorted(glob.glob(os.path.join(local_path(path), f"Country={c}", "*.parquet")))
                  for c in ("A", "D")}
-    out = merge_into_partitions(spark, path, fixes, R.RETAIL_KEY, "Country", lines.schema,
-                                table=name)
+    out = merge_into_partitions(spark, name, fixes, R.RETAIL_KEY, "Country")
     want = R.upsert_lines(lines, fixes)
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
     for c, files in untouched.items():
-        assert sorted(glob.glob(os.path.join(local_path(path), f"Country={c}", "*.parquet"))) == files
+        used = {os.path.basename(f) for f in out.where(F.col("Country") == c).inputFiles()}
+        assert used == {os.path.basename(f) for f in files}
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 4
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])

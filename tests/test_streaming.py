@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from silt.session import fresh_dir, local_path
+from silt.sources.publish import current
 from silt.streaming import messages as M
 from silt.streaming import windows as W
 from silt.streaming.sinks import append_to_parquet, latest_per_key, run_to_completion
@@ -32,11 +33,11 @@ def test_sorted_window_counts_include_late_files(spark):
                [(T0 + 30, "Open")]]  # a late file: its row belongs to the first hour
     _land(landing, batches)
     root = fresh_dir(spark, "counts")
-    q = W.sorted_counts_query(spark, landing, f"{root}/t", f"{root}/c")
+    q = W.sorted_counts_query(spark, landing, "silt_lake.counts_check", f"{root}/c")
     run_to_completion(q)
     assert len(q.recentProgress) == 3
     got = [(int(r.start.timestamp()), r.action, r["count"])
-           for r in spark.read.parquet(f"{root}/t").orderBy("start", "action").collect()]
+           for r in current(spark, "silt_lake.counts_check").orderBy("start", "action").collect()]
     assert got == [(T0, "Close", 1), (T0, "Open", 2), (T0 + 5 * HOUR, "Open", 1)]
 
 
@@ -121,4 +122,18 @@ def test_running_pipeline_takes_live_files_and_backfill(spark, small_dir):
     finally:
         for q in queries:
             q.stop()
-    assert_same(spark.read.parquet(tiers.gold), duck(small_dir), HOURLY_ACTIVITY_SQL)
+    assert_same(current(spark, tiers.gold), duck(small_dir), HOURLY_ACTIVITY_SQL)
+
+
+def test_only_whole_objects_of_the_right_types_are_good(spark):
+    from silt.functions.schemas import EVENT_SCHEMA
+    from silt.streaming.landing import checked_lines
+    # Made-up lines.
+    good = ['{"id":1}', '{}', ' {"x":NaN,"y":-Infinity,"z":2} ', '{"gt":null,"geolocation":{"city":"a:NaN,"}}', '{"other":[1],"id":7}', '{"x":"NaN"}']
+    bad = ['', ' ', 'null', '5', '"a"', '{"id":1', '{"id":1} x', '{"id":1}{"id":2}', '[{"id":1}]', '{"x":"high"}', '{"id":"5"}', '{"id":1.5}',
+           '{"gt":5}', '{"gt":{"a":1}}', '{"geolocation":"here"}', '{"geolocation":{"city":3}}', "{'id':1}", 'lost 7']
+    lines = spark.createDataFrame([(line, "f") for line in good + bad], "value string, file string")
+    rows = checked_lines(lines, EVENT_SCHEMA).collect()
+    assert sorted(row.line for row in rows if row.target == "quarantine") == sorted(bad)
+    assert sum(row.target == "bronze" and row.line is None for row in rows) == len(good)
+    assert {row.id for row in rows if row.target == "bronze"} == {1, 7, None}
