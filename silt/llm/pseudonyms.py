@@ -21,7 +21,7 @@ from silt.sources.tables import read_table
 TRIAL_KEY = "trial"
 ROUNDS = 8
 
-MAIL = r"(?<![\w.%+-])[\p{L}\d._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+MAIL = r"(?<![\w.%+-])[\p{L}\d._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,126}[A-Za-z]{2,}"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 DAY, MONTH, YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19|20)\d\d"
 LOCAL_DATE = r"(?<!\d|\d[./-])(?:" + "|".join(
