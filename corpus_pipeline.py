@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from silt.llm import decontamination, language, packing, similarity, templates
 from silt.session import fresh_dir
+from silt.sources.catalog import quote
 from silt.sources.tables import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -44,7 +45,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     checked = decontamination.with_leaks(docs, read_table(spark, folder, "benchmark"), "_silt_leaks")
-    return checked.where(F.size("_silt_leaks") == 0).select(*docs.columns)
+    return checked.where(F.size("_silt_leaks") == 0).select(*[quote(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
