@@ -89,14 +89,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     A file that doesn't begin with a record has none.
     """
-    chunks = (spark.read.option("lineSep", MAGIC).text(folder)
-              .select(F.monotonically_increasing_id().alias("chunk"), F.col("_metadata.file_path").alias("file"),
-                      F.col("_metadata.file_block_start").alias("split"), "value"))
     head = F.substring_index("value", BLANK, 1)
     stated = F.coalesce(field(head, "Content-Length").try_cast("bigint"), F.lit(0))
+    # Written once: the numbers depend on how files are split, which differs between reads when executors come or go.
+    chunks = saved(spark.read.option("lineSep", MAGIC).text(folder)
+                   .select(F.monotonically_increasing_id().alias("chunk"), F.col("_metadata.file_path").alias("file"),
+                           F.col("_metadata.file_block_start").alias("split"), F.octet_length("value").alias("bytes"),
+                           (F.octet_length(head) + stated).alias("reach"), "value"), "chunks")
     before = Window.partitionBy("file").orderBy("split", "chunk").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = chunks.select("chunk", "file", "split", F.octet_length("value").alias("bytes"),
-                          (F.octet_length(head) + stated).alias("reach"))
+    sizes = chunks.drop("value")
     candidates = (sizes.withColumn("offset", F.coalesce(F.sum(F.col("bytes") + len(MAGIC)).over(before), F.lit(0)) - len(MAGIC))
                   .select("chunk", "file", "offset", (F.col("offset") + len(MAGIC) + F.col("reach") + 2 * len(BLANK)).alias("successor")))
 
