@@ -96,6 +96,18 @@ def long_runs(hits: DataFrame, found: DataFrame) -> DataFrame:
             .where(F.col("words") > LONG_WORDS).select("text_key", F.explode("places").alias("place")))
 
 
+def notices(recurring: DataFrame) -> DataFrame:
+    """Places (``text_key``, ``place``) to drop: runs of recurring lines with a ``long`` one among them, and lines that are a ``notice``.
+
+    Short lines such as "else:" or "References" recur in the midst of texts that have nothing else in common.
+    """
+    places = recurring.groupBy("text_key", "place").agg(F.max("long").alias("long"), F.max("notice").alias("notice"))
+    text = Window.partitionBy("text_key").orderBy("place")
+    begins = F.coalesce(F.col("place") - F.lag("place").over(text) > 1, F.lit(True))
+    return (places.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(text))
+            .withColumn("long", F.max("long").over(Window.partitionBy("text_key", "run"))).where("long OR notice").select("text_key", "place"))
+
+
 def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """Drop from ``text`` the lines whose template recurs in at least ``min_texts`` different texts.
 
@@ -103,6 +115,8 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFra
     Exact and near copies count as one text.  Lines that recur go from every text, copies included;
     only a text that has nothing else stays as it is.
     Lines of under four words, and lines that differ in two places, must recur in ``LOOSE_TEXTS``.
+    The former go only beside longer recurring lines, or where most texts begin or end with them and they
+    don't start in lower case, as code does.
     Keeps all rows and columns, in which only ``text`` can change; null and empty texts stay, and an
     empty table gives an empty result.
     """
@@ -110,19 +124,25 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFra
     masked = F.regexp_replace("text", "[0-9]+", "0")
     lines = (docs.where("text IS NOT NULL")
              .select(text_key.alias("text_key"), masked.alias("masked"))
-             .select("text_key", F.length("masked").alias("total"), F.posexplode(F.split("masked", "\n")).alias("place", "line"))
-             .withColumn("size", F.length("line")))
+             .select("text_key", F.length("masked").alias("total"), F.split(F.rtrim("masked", F.lit(" \t\r\n")), "\n").alias("lines"))
+             .select("text_key", "total", "lines", (F.size("lines") - 1).alias("last"))
+             .select("text_key", "total", "last", F.posexplode("lines").alias("place", "line"))
+             .withColumn("size", F.length("line"))
+             .withColumn("edge", F.col("place").isin(0, F.col("last")) & ~F.col("line").rlike(r"^\P{L}*\p{Ll}")).drop("last"))
     lines = saved(with_templates(lines), "lines")
     loose_texts = max(min_texts, LOOSE_TEXTS)
     repeated = saved(lines.select("template", "loose", "text_key").distinct().groupBy("template", "loose").count()
                      .where(F.col("count") >= F.when(F.col("loose"), loose_texts).otherwise(2)).select("template"), "repeated")
     hits = saved(with_sources(saved(lines.join(maybe_broadcast(repeated), "template").distinct(), "hits")), "hits")
-    found = saved(hits.select("template", "loose", "source").distinct().groupBy("template", "loose")
-                  .agg(F.count("*").alias("count"), F.min("source").alias("one"), F.max("source").alias("other"))
+    found = saved(hits.groupBy("template", "loose", "source").agg(F.max("edge").alias("edge")).groupBy("template", "loose")
+                  .agg(F.count("*").alias("count"), F.count_if("edge").alias("edges"), F.min("source").alias("one"), F.max("source").alias("other"))
                   .where(F.col("count") >= F.when(F.col("loose"), loose_texts).otherwise(2)), "found")
-    recurring = hits.join(maybe_broadcast(found.select("template", "count")), "template").where(
+    recurring = hits.join(maybe_broadcast(found.select("template", "count", "edges")), "template").where(
         (F.col("count") >= min_texts) | (F.col("words") > LONG_WORDS))
-    dropped = saved(recurring.select("text_key", "place").union(long_runs(hits, found)).groupBy("text_key")
+    notice = F.col("edge") & (2 * F.col("edges") > F.col("count"))
+    recurring = (recurring.select("text_key", "place", (F.col("words") >= MIN_TOKENS).alias("long"), notice.alias("notice"))
+                 .union(long_runs(hits, found).select("text_key", "place", F.lit(True), F.lit(False))))
+    dropped = saved(notices(recurring).groupBy("text_key")
                     .agg(F.collect_set("place").alias("dropped")), "dropped")
 
     # Names that no column of the input can have.
