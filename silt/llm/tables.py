@@ -19,14 +19,14 @@ def texts(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(*columns)
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can reach, so losing an executor costs
     the tasks that it ran and not the steps before them.
     """
     folder = fresh_dir(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -95,7 +95,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     chunks = saved(spark.read.option("lineSep", MAGIC).text(folder)
                    .select(F.monotonically_increasing_id().alias("chunk"), F.col("_metadata.file_path").alias("file"),
                            F.col("_metadata.file_block_start").alias("split"), F.octet_length("value").alias("bytes"),
-                           (F.octet_length(head) + stated).alias("reach"), "value"), "chunks")
+                           (F.octet_length(head) + stated).alias("reach"), "value"), "chunks", "zstd")
     before = Window.partitionBy("file").orderBy("split", "chunk").rowsBetween(Window.unboundedPreceding, -1)
     sizes = chunks.drop("value")
     candidates = (sizes.withColumn("offset", F.coalesce(F.sum(F.col("bytes") + len(MAGIC)).over(before), F.lit(0)) - len(MAGIC))
