@@ -5,11 +5,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from silt.session import fresh_dir, local_path
+from silt.session import fresh_dir, local_path, setting
 from silt.sources.publish import current
 from silt.streaming import messages as M
 from silt.streaming import windows as W
-from silt.streaming.sinks import append_to_parquet, latest_per_key, run_to_completion
+from silt.streaming.sinks import STATE_PARTS, append_to_parquet, latest_per_key, run_to_completion
 
 HOUR = 3600
 T0 = 1_772_409_600  # 2026-03-02T00:00:00Z
@@ -41,6 +41,20 @@ def test_sorted_window_counts_include_late_files(spark):
     assert got == [(T0, "Close", 1), (T0, "Open", 2), (T0 + 5 * HOUR, "Open", 1)]
 
 
+def test_state_of_counts_does_not_widen_with_the_session(spark):
+    landing = fresh_dir(spark, "actions")
+    _land(landing, [[(T0 + 10, "Open")], [(T0 + 20, "Open")]])
+    root = fresh_dir(spark, "counts")
+    with setting(spark, "spark.sql.shuffle.partitions", "40"):
+        queries = [W.sorted_counts_query(spark, landing, "silt_lake.narrow_check", f"{root}/c"),
+                   W.watermarked_counts_query(spark, landing, f"{root}/t", f"{root}/w")]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    for query in queries:
+        run_to_completion(query)
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == STATE_PARTS
+    assert [row["count"] for row in current(spark, "silt_lake.narrow_check").collect()] == [2]
+
+
 def test_watermark_drops_rows_behind_it(spark):
     landing = fresh_dir(spark, "actions")
     batches = [[(T0 + 10, "Open")],
