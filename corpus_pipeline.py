@@ -1,19 +1,20 @@
 """Preparation of a training corpus: from raw documents to packed sequences in five stages.
 
 Every stage takes all that the one before it kept, and is written as Parquet before the next starts,
-so a lost executor or a failed stage costs no finished work.
+so a lost executor or a failed stage costs no finished work.  What a stage wrote on the way is deleted then.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silt.llm import decontamination, language, packing, similarity, templates
-from silt.session import fresh_dir
+from silt.llm.tables import saved_alone
 from silt.sources.catalog import quote
 from silt.sources.tables import read_table
 
@@ -66,7 +67,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Run all stages over the documents table in ``folder`` and return the packed sequences."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        done = fresh_dir(spark, name)
-        stage(spark, docs, folder).write.parquet(done)
-        docs = spark.read.parquet(done)
+        docs = saved_alone(partial(stage, spark, docs, folder), name)
     return docs

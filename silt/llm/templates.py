@@ -14,7 +14,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from silt.llm.tables import saved
+from silt.llm.tables import saved, saved_alone
 from silt.operators.lookup import maybe_broadcast
 from silt.sources.tables import read_table
 
@@ -108,22 +108,11 @@ def notices(recurring: DataFrame) -> DataFrame:
             .withColumn("long", F.max("long").over(Window.partitionBy("text_key", "run"))).where("long OR notice").select("text_key", "place"))
 
 
-def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """Drop from ``text`` the lines whose template recurs in at least ``min_texts`` different texts.
-
-    For passages of over ``LONG_WORDS`` words, in one line or several, two texts are enough.
-    Exact and near copies count as one text.  Lines that recur go from every text, copies included;
-    only a text that has nothing else stays as it is.
-    Lines of under four words, and lines that differ in two places, must recur in ``LOOSE_TEXTS``.
-    The former go only beside longer recurring lines, or where most texts begin or end with them and they
-    don't start in lower case, as code does.
-    Keeps all rows and columns, in which only ``text`` can change; null and empty texts stay, and an
-    empty table gives an empty result.
-    """
-    text_key = F.xxhash64("text")
+def recurring_places(docs: DataFrame, min_texts: int) -> DataFrame:
+    """The places of the lines to drop from each text (``text_key``)."""
     masked = F.regexp_replace("text", "[0-9]+", "0")
     lines = (docs.where("text IS NOT NULL")
-             .select(text_key.alias("text_key"), masked.alias("masked"))
+             .select(F.xxhash64("text").alias("text_key"), masked.alias("masked"))
              .select("text_key", F.length("masked").alias("total"), F.split(F.rtrim("masked", F.lit(" \t\r\n")), "\n").alias("lines"))
              .select("text_key", "total", "lines", (F.size("lines") - 1).alias("last"))
              .select("text_key", "total", "last", F.posexplode("lines").alias("place", "line"))
@@ -142,12 +131,26 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFra
     notice = F.col("edge") & (2 * F.col("edges") > F.col("count"))
     recurring = (recurring.select("text_key", "place", (F.col("words") >= MIN_TOKENS).alias("long"), notice.alias("notice"))
                  .union(long_runs(hits, found).select("text_key", "place", F.lit(True), F.lit(False))))
-    dropped = saved(notices(recurring).groupBy("text_key")
-                    .agg(F.collect_set("place").alias("dropped")), "dropped")
+    return notices(recurring).groupBy("text_key").agg(F.collect_set("place").alias("dropped"))
+
+
+def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
+    """Drop from ``text`` the lines whose template recurs in at least ``min_texts`` different texts.
+
+    For passages of over ``LONG_WORDS`` words, in one line or several, two texts are enough.
+    Exact and near copies count as one text.  Lines that recur go from every text, copies included;
+    only a text that has nothing else stays as it is.
+    Lines of under four words, and lines that differ in two places, must recur in ``LOOSE_TEXTS``.
+    The former go only beside longer recurring lines, or where most texts begin or end with them and they
+    don't start in lower case, as code does.
+    Keeps all rows and columns, in which only ``text`` can change; null and empty texts stay, and an
+    empty table gives an empty result.
+    """
+    dropped = saved_alone(lambda: recurring_places(docs, min_texts), "dropped")
 
     # Names that no column of the input can have.
     key, places = "_silt_text_key", "_silt_dropped"
-    joined = (docs.withColumn(key, text_key)
+    joined = (docs.withColumn(key, F.xxhash64("text"))
               .join(maybe_broadcast(dropped.select(F.col("text_key").alias(key), F.col("dropped").alias(places))), key, "left"))
     split = F.split("text", "\n")
     kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), places))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from silt.llm.similarity import similarity_groups, without_copies
 from silt.llm.tables import saved, saved_alone
+from silt.llm.templates import drop_recurring_lines
 from silt.session import local_path, shared_root
 
 
@@ -38,7 +39,8 @@ def test_tables_saved_on_the_way_are_deleted(spark):
 def test_corpus_steps_keep_only_what_their_result_reads(spark, documents):
     text = " ".join(f"word{k}" for k in range(60))
     docs = documents([(1, text), (2, text + " more"), (3, "another text of its own"), (4, None)])
-    for step, kept in ((similarity_groups, {"frequent", "named", "signatures"}), (without_copies, {"copies", "twice"})):
+    for step, kept in ((similarity_groups, {"frequent", "named", "signatures"}), (without_copies, {"copies", "twice"}),
+                       (drop_recurring_lines, {"dropped"})):
         before = saved_tables(spark)
         assert step(docs).count() == (3 if step is without_copies else 4)
         assert {name.rsplit("-", 1)[0] for name in saved_tables(spark) - before} == kept
