@@ -1,4 +1,4 @@
-"""Removal of long passages that the corpus already holds, with suffix automata of reference shards.
+"""Removal of long passages that the corpus already holds, with suffix automata of texts that may match.
 
 A passage counts as a copy if ``WINDOW`` consecutive words of it also start earlier, in a document with
 a smaller id or further up in the same one.  The steps:
@@ -9,18 +9,19 @@ a smaller id or further up in the same one.  The steps:
 2. The different texts of these runs, each with its first place, are the reference.  It is cut into
    shards by anchor, so that whatever could be equal is in one shard.  Anchors that recur very often,
    as those at the edges of a common notice, are split further into single windows.
-3. Each shard becomes a suffix automaton over its words, in order of place.  Its own texts are then
-   streamed through it.  The automaton knows where each sequence of words ended first, which tells for
-   every window whether this is its first place.
+3. The texts of each anchor are streamed through a suffix automaton in order of place.  It knows all
+   sequences of words in the texts before, which tells for every window whether this is its first place.
+   What is new in a text then joins the automaton.
 4. All windows of the runs but the first ones are copies, and the words they cover go.
 
-The reference grows with the corpus, so an automaton is sent only to the task with the texts of its
-shard, never to all.
+The reference grows with the corpus, so an automaton lives only in the task with the texts of its
+shard and is never sent to all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silt.llm.tables import saved, texts
-from silt.llm.words import Hasher, find_words, shingle_hashes, slices
+from silt.llm.words import Hasher, Words, find_words, shingle_hashes, slices
 from silt.operators.lookup import maybe_broadcast
 from silt.sources.tables import read_table
 
@@ -133,43 +134,69 @@ def anchored_runs(docs: DataFrame) -> DataFrame:
     return texts(docs, *KEY, "text").mapInArrow(scan, "anchor long, doc long, twin long, start int, windows int")
 
 
+def joined(words: Words, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``kept`` words, each with a space after it, and where each begins; one more entry than words."""
+    bounds = np.concatenate(([0], np.cumsum(words.ends[kept] - words.starts[kept] + 1)))
+    # Every word with the byte after it, which becomes a space.
+    source = np.arange(bounds[-1]) + np.repeat(words.starts[kept] - bounds[:-1], np.diff(bounds))
+    data = np.append(words.data, np.uint8(32))[source]
+    data[bounds[1:] - 1] = 32
+    return data, bounds
+
+
+def span_arrays(spans: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.StructArray]:
+    """All spans of a slice: row, number of the first word in the slice, windows, and the spans themselves."""
+    rows, flat = pc.list_parent_indices(spans).to_numpy(), spans.flatten()
+    return rows, words.bounds[rows] + flat.field("start").to_numpy(), flat.field("windows").to_numpy(), flat
+
+
 def run_texts(docs: DataFrame) -> DataFrame:
     """The words of the ``runs`` of each document; a run of a frequent anchor is given window by window."""
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string()]
     names = ["anchor", *KEY, "start", "words"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 2, 1_000_000):
                 words = find_words(part.column(2))
-                data, found = words.data.tobytes(), []
-                for row, (doc, twin, runs) in enumerate(zip(*(part.column(k).to_pylist() for k in (0, 1, 3)))):
-                    first, last = words.bounds[row], words.bounds[row + 1]
-                    own = [data[a:b] for a, b in zip(words.starts[first:last].tolist(), words.ends[first:last].tolist())]
-                    for run in runs:
-                        start, count = run["start"], run["windows"]
-                        cuts = [(start, count)] if run["anchor"] is not None else [(at, 1) for at in range(start, start + count)]
-                        found += [(run["anchor"], doc, twin, at, b" ".join(own[at:at + many + WINDOW - 1]).decode()) for at, many in cuts]
-                columns = zip(*found) if found else [[]] * len(kinds)
-                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names)
+                data, bounds = joined(words, np.arange(len(words.starts)))
+                rows, starts, windows, runs = span_arrays(part.column(3), words)
+                often = runs.field("anchor").is_null().to_numpy(zero_copy_only=False)
+                pieces = np.where(often, windows, 1)
+                run = np.repeat(np.arange(len(rows)), pieces)
+                rows, firsts = rows[run], starts[run] + np.arange(len(run)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                lasts = firsts + np.where(often, 1, windows)[run] + WINDOW - 1
+                data = data.tobytes()
+                found = [data[a:b] for a, b in zip(bounds[firsts].tolist(), (bounds[lasts] - 1).tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [runs.field("anchor").take(pa.array(run)), part.column(0).take(pa.array(rows)), part.column(1).take(pa.array(rows)),
+                     pa.array((firsts - words.bounds[rows]).astype(np.int32)), pa.array(found, pa.string())], names)
 
     return texts(docs, *KEY, "text", "runs").mapInArrow(scan, "anchor long, doc long, twin long, start int, words string")
 
 
 def first_windows(shard: pa.Table) -> pa.Table:
-    """Of the texts of a shard, the windows that no earlier place has, as spans of neighbouring ones."""
-    rows = sorted(zip(*(shard.column(name).to_pylist() for name in (*KEY, "start", "words"))))
-    automaton, split = SuffixAutomaton(), [row[3].split(" ") for row in rows]
-    for number, words in enumerate(split):
-        for word in words:
-            automaton.append(word)
-        automaton.append(number)
-    found, at = [], 0
-    for (doc, twin, start, _), words in zip(rows, split):
-        own = [count == WINDOW and end == at + place for place, (count, end) in enumerate(automaton.matches(words, WINDOW))][WINDOW - 1:]
-        edges = np.flatnonzero(np.diff([False, *own, False])).tolist()
-        found += [(doc, twin, start + first, end - first) for first, end in zip(edges[::2], edges[1::2])]
-        at += len(words) + 1
+    """Of the texts of a shard, the windows that no earlier place has, as spans of neighbouring ones.
+
+    Only texts of one ``anchor`` can share windows, and no text has a window twice: its windows all hold
+    the same anchor, each at another distance.
+    """
+    rows, found = sorted(zip(*(shard.column(name).to_pylist() for name in ("anchor", *KEY, "start", "words")))), []
+    for _, same in groupby(rows, lambda row: row[0]):
+        automaton, new = SuffixAutomaton(), []
+        for _, doc, twin, start, text in same:
+            for part in new:
+                for word in part:
+                    automaton.append(word)
+                # A number is no word, so nothing matches across the end of a part.
+                automaton.append(len(automaton.steps))
+            words, new, at = text.split(" "), [], 0
+            copied = [count == WINDOW for count, _ in automaton.matches(words, WINDOW)][WINDOW - 1:]
+            for copy, windows in groupby(copied):
+                end = at + len(list(windows))
+                if not copy:
+                    found.append((doc, twin, start + at, end - at))
+                    new.append(words[at:end + WINDOW - 1])
+                at = end
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
     columns = zip(*found) if found else [[]] * len(kinds)
     return pa.table([pa.array(column, kind) for column, kind in zip(columns, kinds)], names=[*KEY, "start", "windows"])
@@ -183,30 +210,21 @@ def kept_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, 1):
                 words = find_words(part.column(1))
-                gone = np.zeros(len(words.starts), bool)
-                for row, (runs, firsts) in enumerate(zip(part.column(2).to_pylist(), part.column(3).to_pylist())):
-                    if runs:
-                        first, last = words.bounds[row], words.bounds[row + 1]
-                        copied = np.zeros(last - first + 1, np.int64)
-                        for run in runs:
-                            copied[run["start"]:run["start"] + run["windows"]] = 1
-                        for run in firsts or ():
-                            copied[run["start"]:run["start"] + run["windows"]] = 0
-                        starts = np.cumsum(copied)
-                        starts[WINDOW:] -= starts[:-WINDOW].copy()
-                        gone[first:last] = starts[:-1] > 0
+                covered = []
+                for spans in (part.column(2), part.column(3)):
+                    _, starts, windows, _ = span_arrays(spans, words)
+                    size = len(words.starts) + 1
+                    covered.append(np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + windows, minlength=size)) > 0)
+                copies = np.cumsum(covered[0] & ~covered[1])
+                copies[WINDOW:] -= copies[:-WINDOW].copy()
+                gone = copies[:-1] > 0
                 kept = np.flatnonzero(~gone)
-                ends = np.cumsum(words.ends[kept] - words.starts[kept] + 1)
-                # Every kept word with the byte after it, which becomes a space.
-                size = int(ends[-1]) if len(ends) else 0
-                source = np.arange(size) + np.repeat(words.ends[kept] + 1 - ends, np.diff(ends, prepend=0))
-                data = np.append(words.data, np.uint8(32))[source]
-                data[ends - 1] = 32
-                bounds = np.concatenate(([0], ends))[np.searchsorted(kept, words.bounds)]
-                joined = pa.StringArray.from_buffers(part.num_rows, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+                data, ends = joined(words, kept)
+                bounds = ends[np.searchsorted(kept, words.bounds)]
+                left = pa.StringArray.from_buffers(part.num_rows, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
                 removed = np.concatenate(([0], np.cumsum(gone)))[words.bounds]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(words.bounds)), pa.array(np.diff(removed)),
-                                                  pc.ascii_rtrim(joined, characters=" ")], names)
+                                                  pc.ascii_rtrim(left, characters=" ")], names)
 
     return texts(docs, "doc_id", "text", "runs", "firsts").mapInArrow(scan, "doc_id long, n_words long, n_removed long, text string")
 
@@ -239,9 +257,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     pieces = run_texts(docs.join(runs.hint("merge"), KEY))
     reference = saved(pieces.groupBy("anchor", "words").agg(F.min(F.struct(*KEY, "start")).alias("first")), "reference")
     shards = reference.count() // SHARD_TEXTS + 1
-    shard = F.pmod(F.when(F.col("anchor").isNull(), F.xxhash64("words")).otherwise(F.xxhash64("anchor")), F.lit(shards))
-    firsts = (reference.select(shard.alias("shard"), "first.*", "words").groupBy("shard")
-              .applyInArrow(first_windows, "doc long, twin long, start int, windows int"))
+    # Single windows of frequent anchors are all different.
+    anchor = F.coalesce("anchor", F.xxhash64("words"))
+    firsts = (reference.select(F.pmod(F.xxhash64(anchor), F.lit(shards)).alias("shard"), anchor.alias("anchor"), "first.*", "words")
+              .groupBy("shard").applyInArrow(first_windows, "doc long, twin long, start int, windows int"))
     spans = saved(runs.join(spans_by_document(firsts, "firsts"), KEY, "left"), "spans")
     return kept_words(docs.join(spans.hint("merge"), KEY, "left"))
 

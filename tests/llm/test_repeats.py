@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from silt.llm import repeats
 
 LETTERS = [a + b for a in "bklmt" for b in "aeiou"]
@@ -75,6 +77,19 @@ def test_repeated_ids_and_no_documents(documents):
     assert repeats.without_repeats(documents([])).count() == 0
 
 
+def test_automata_hold_only_new_words_that_later_texts_can_share(monkeypatch):
+    pick, added = random.Random(9), []
+    append = repeats.SuffixAutomaton.append
+    monkeypatch.setattr(repeats.SuffixAutomaton, "append", lambda self, word: (added.append(word), append(self, word))[1])
+    first, other = prose(pick, 30), prose(pick, 32)
+    longer = f"{first} {prose(pick, 2)}"
+    rows = [(7, 1, 0, 0, first), (7, 2, 0, 5, longer), (7, 3, 0, 0, f"{longer} end"), (8, 1, 0, 40, other)]
+    shard = pa.table([pa.array(column) for column in zip(*rows)], names=["anchor", "doc", "twin", "start", "words"])
+    found = repeats.first_windows(shard).to_pylist()
+    assert [tuple(row.values()) for row in found] == [(1, 0, 0, 11), (2, 0, 16, 2), (3, 0, 13, 1), (1, 0, 40, 13)]
+    assert [word for word in added if isinstance(word, str)] == first.split() + longer.split()[11:]
+
+
 def test_automaton_knows_first_ends():
     pick = random.Random(8)
     text = [pick.choice("ab") for _ in range(300)]
